@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.plans import loads
+from haulkit.plans import loads, lookups
 from haulkit.sources.tables import MineTables
 
 
@@ -38,3 +38,71 @@ def valid_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pass_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.pass_training_rows(_tables(spark, tables_dir))
+
+
+def cycle_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.cycle_site_lookup(_tables(spark, tables_dir))
+
+
+def cycle_route_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.cycle_route_nodes(_tables(spark, tables_dir))
+
+
+def cycle_dry_tonnes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.cycle_dry_tonnes(_tables(spark, tables_dir))
+
+
+def shift_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.shift_cycles(_tables(spark, tables_dir))
+
+
+def payload_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.payload_efficiency(_tables(spark, tables_dir))
+
+
+def elevation_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.elevation_change(_tables(spark, tables_dir))
+
+
+def route_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.route_profile(_tables(spark, tables_dir))
+
+
+def fuel_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.fuel_usage(_tables(spark, tables_dir))
+
+
+def estimate_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.estimate_passes(_tables(spark, tables_dir))
+
+
+def repair_pass_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.repair_pass_count(_tables(spark, tables_dir))
+
+
+def convert_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.convert_units(_tables(spark, tables_dir))
+
+
+def round_block_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.round_block_tonnage(_tables(spark, tables_dir))
+
+
+def block_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.block_origin(_tables(spark, tables_dir))
+
+
+def exclude_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.exclude_origins(_tables(spark, tables_dir))
+
+
+def reconcile_loader_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.reconcile_loader_state(_tables(spark, tables_dir))
+
+
+def state_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.state_names(_tables(spark, tables_dir))
+
+
+def unit_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.unit_latest_state(_tables(spark, tables_dir))
