@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.plans import cleaning, loads, lookups
+from haulkit.plans import cleaning, loads, lookups, timing
 from haulkit.sources.tables import MineTables
 
 
@@ -40,6 +40,86 @@ def pass_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.pass_training_rows(_tables(spark, tables_dir))
 
 
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.null_profile(_tables(spark, tables_dir))
+
+
+def sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.sparse_columns(_tables(spark, tables_dir))
+
+
+def impute_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.impute_modes(_tables(spark, tables_dir))
+
+
+def dedup_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.dedup_cycles(_tables(spark, tables_dir))
+
+
+def dedup_scalar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.dedup_scalar_columns(_tables(spark, tables_dir))
+
+
+def fill_cycle_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.fill_cycle_timestamps(_tables(spark, tables_dir))
+
+
+def offset_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.offset_cycle_times(_tables(spark, tables_dir))
+
+
+def cycle_local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.cycle_local_times(_tables(spark, tables_dir))
+
+
+def replace_void_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.replace_void_token(_tables(spark, tables_dir))
+
+
+def quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.quartiles(_tables(spark, tables_dir))
+
+
+def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.approx_quartiles(_tables(spark, tables_dir))
+
+
+def clip_load_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clip_load_seconds(_tables(spark, tables_dir))
+
+
+def fill_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.fill_zero(_tables(spark, tables_dir))
+
+
+def distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.distinct_locations(_tables(spark, tables_dir))
+
+
+def pass_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.pass_count_distribution(_tables(spark, tables_dir))
+
+
+def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.table_summary(_tables(spark, tables_dir))
+
+
+def truck_ready_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.truck_ready_times(_tables(spark, tables_dir))
+
+
+def shovel_cycle_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.shovel_cycle_extract(_tables(spark, tables_dir))
+
+
+def loader_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.loader_productivity(_tables(spark, tables_dir))
+
+
+def truck_state_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.truck_state_at_load(_tables(spark, tables_dir))
+
+
 def cycle_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.cycle_site_lookup(_tables(spark, tables_dir))
 
@@ -106,67 +186,3 @@ def state_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.unit_latest_state(_tables(spark, tables_dir))
-
-
-def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.null_profile(_tables(spark, tables_dir))
-
-
-def sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.sparse_columns(_tables(spark, tables_dir))
-
-
-def impute_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.impute_modes(_tables(spark, tables_dir))
-
-
-def dedup_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.dedup_cycles(_tables(spark, tables_dir))
-
-
-def dedup_scalar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.dedup_scalar_columns(_tables(spark, tables_dir))
-
-
-def fill_cycle_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.fill_cycle_timestamps(_tables(spark, tables_dir))
-
-
-def offset_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.offset_cycle_times(_tables(spark, tables_dir))
-
-
-def cycle_local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.cycle_local_times(_tables(spark, tables_dir))
-
-
-def replace_void_token(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.replace_void_token(_tables(spark, tables_dir))
-
-
-def quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quartiles(_tables(spark, tables_dir))
-
-
-def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.approx_quartiles(_tables(spark, tables_dir))
-
-
-def clip_load_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clip_load_seconds(_tables(spark, tables_dir))
-
-
-def fill_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.fill_zero(_tables(spark, tables_dir))
-
-
-def distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.distinct_locations(_tables(spark, tables_dir))
-
-
-def pass_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.pass_count_distribution(_tables(spark, tables_dir))
-
-
-def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.table_summary(_tables(spark, tables_dir))

@@ -74,3 +74,27 @@ def global_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
     if total_col:
         out = out.withColumn(total_col, F.col("_total").cast("bigint"))
     return out.drop(_BUCKET, "_rn", "_offset", "_total")
+
+
+def previous_in_group(df: DataFrame, group: str, order: Sequence[str], bucket: Column,
+                      value: str, out_col: str) -> DataFrame:
+    """``value`` of the preceding row of the same group in ``order`` (null for the first).
+
+    Equivalent to ``lag(value) over (partition by group order by order)`` but
+    partitioned by ``(group, bucket)`` so that one hot group never lands in a
+    single task; the last row of earlier buckets is carried in from a
+    one-row-per-bucket summary.  Rows with a null group get null.
+    """
+    b = df.withColumn(_BUCKET, bucket)
+    w = Window.partitionBy(group, _BUCKET).orderBy(*order)
+    inner = b.withColumn("_lag", F.lag(F.col(value)).over(w)) \
+        .withColumn("_first", F.row_number().over(w) == 1)
+    key = F.struct(*[F.col(o) for o in order])
+    summary = b.filter(F.col(group).isNotNull()).groupBy(group, _BUCKET).agg(
+        F.max_by(F.struct(F.col(value).alias("v")), key).alias("_last"))
+    earlier = Window.partitionBy(group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(group, _BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    out = inner.join(carry, [group, _BUCKET], "left")
+    prev = F.when(F.col(group).isNull(), F.lit(None)) \
+        .when(F.col("_first"), F.col("_carry.v")).otherwise(F.col("_lag"))
+    return out.withColumn(out_col, prev).drop(_BUCKET, "_lag", "_first", "_carry")
