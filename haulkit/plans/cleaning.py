@@ -13,6 +13,7 @@ from haulkit.operators.ordered import fill_forward
 from haulkit.operators.versions import live_rows
 from haulkit.plans import core
 from haulkit.plans.sql_common import LIVE_CYCLES, PASS_ROWS, CYCLE_PASS_FACTS, with_ctes
+from haulkit.sources import schemas
 from haulkit.sources.tables import PHASE_COLUMNS, SOURCE_TABLES, MineTables
 
 # Width of the row-key ranges the global fill works in; each range is one
@@ -34,6 +35,10 @@ def null_profile_sql(columns: list[tuple[str, str]]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+NULL_PROFILE_SQL = null_profile_sql(schemas.columns("haul_cycles"))
+SPARSE_COLUMNS_SQL = f"SELECT column_name, null_pct FROM ({NULL_PROFILE_SQL}) WHERE null_pct > 80"
+
+
 def sparse_columns(t: MineTables, max_null_pct: float = 80.0) -> DataFrame:
     return prof.sparse_columns(t.haul_cycles, max_null_pct)
 
