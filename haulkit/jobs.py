@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.plans import cleaning, loads, lookups, timing
+from haulkit.plans import cleaning, features, loads, lookups, reports, timing
 from haulkit.sources.tables import MineTables
 
 
@@ -120,6 +120,66 @@ def truck_state_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timing.truck_state_at_load(_tables(spark, tables_dir))
 
 
+def one_hot_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.one_hot_fit(_tables(spark, tables_dir))
+
+
+def one_hot_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.one_hot_apply(_tables(spark, tables_dir))
+
+
+def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.min_max_scale(_tables(spark, tables_dir))
+
+
+def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.screen_features(_tables(spark, tables_dir))
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.assemble_features(_tables(spark, tables_dir))
+
+
+def split_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.split_random(_tables(spark, tables_dir))
+
+
+def split_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.split_ordered(_tables(spark, tables_dir))
+
+
+def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.feature_ranges(_tables(spark, tables_dir))
+
+
+def rank_by_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rank_by_stddev(_tables(spark, tables_dir))
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.correlation_matrix(_tables(spark, tables_dir))
+
+
+def dig_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dig_point_counts(_tables(spark, tables_dir))
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.regression_metrics(_tables(spark, tables_dir))
+
+
+def tonnage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.tonnage_impact(_tables(spark, tables_dir))
+
+
+def tonnage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.tonnage_totals(_tables(spark, tables_dir))
+
+
+def actual_vs_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.actual_vs_predicted_counts(_tables(spark, tables_dir))
+
+
 def cycle_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.cycle_site_lookup(_tables(spark, tables_dir))
 
