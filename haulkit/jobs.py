@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.plans import cleaning, features, loads, lookups, reports, timing
+from haulkit.plans import cleaning, features, loads, lookups, modelling, reports, timing
 from haulkit.sources.tables import MineTables
 
 
@@ -180,6 +180,66 @@ def actual_vs_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.actual_vs_predicted_counts(_tables(spark, tables_dir))
 
 
+def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_linear(_tables(spark, tables_dir))
+
+
+def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_tree(_tables(spark, tables_dir))
+
+
+def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_forest(_tables(spark, tables_dir))
+
+
+def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_boosted(_tables(spark, tables_dir))
+
+
+def tree_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.tree_importance(_tables(spark, tables_dir))
+
+
+def ols_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.ols_summary(_tables(spark, tables_dir))
+
+
+def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.score_batch(_tables(spark, tables_dir))
+
+
+def validate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.validate_saved_model(_tables(spark, tables_dir))
+
+
+def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.grid_search(_tables(spark, tables_dir))
+
+
+def fit_linear_svr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_linear_svr(_tables(spark, tables_dir))
+
+
+def fit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_mlp(_tables(spark, tables_dir))
+
+
+def fit_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.fit_lstm(_tables(spark, tables_dir))
+
+
+def mlp_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.mlp_grid_search(_tables(spark, tables_dir))
+
+
+def gradient_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.gradient_importance(_tables(spark, tables_dir))
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.learning_curve(_tables(spark, tables_dir))
+
+
 def cycle_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.cycle_site_lookup(_tables(spark, tables_dir))
 
