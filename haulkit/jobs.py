@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkit.plans import cleaning, features, loads, lookups, modelling, reports, timing
 from haulkit.sources.tables import MineTables
+from haulkit.streaming import cycles as streams
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> MineTables:
@@ -306,3 +307,11 @@ def state_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.unit_latest_state(_tables(spark, tables_dir))
+
+
+def stream_encode_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_encode_scale(spark, tables_dir)
+
+
+def stream_score_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_score_cycles(spark, tables_dir)

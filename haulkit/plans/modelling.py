@@ -13,11 +13,9 @@ import json
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,31 +180,47 @@ GRID_RATE = 0.01
 GRID_L2 = (1.5, 2.0)
 
 
-def grid_search(t: MineTables) -> DataFrame:
+def grid_search(t: MineTables, parallelism: int = 6) -> DataFrame:
     """2-fold cross-validated R squared for 18 boosted-tree settings; the best is refitted and saved.
 
-    The leaf penalty has no MLlib counterpart, so settings that differ only
-    in it train the same model; each distinct model is fitted once and its
-    score reported for both penalty values.
+    Boosting adds trees one at a time and nothing depends on the total tree
+    count, so a 300-tree fit holds the 100- and 200-tree fits as prefixes:
+    one fit per depth and fold is scored at every tree count with
+    ``evaluateEachIteration`` (mean squared error after each tree on the
+    held-out fold, turned into R squared).  The fits run concurrently.
+
+    MLlib's boosted trees have no L2 leaf penalty, so settings that differ
+    only in it describe the same model and get the same score; ties go to
+    the first setting in listed order.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = with_random_split(with_loader_indicators(training_rows(t)), 0.1, SPLIT_SEED)
     train = _zero_filled(rows.filter(F.col("split") == "train"), BOOSTED_FEATURES) \
         .withColumn("fold", (FE.hash_fraction("cycle_id", SPLIT_SEED + 1) % 2).cast("int"))
+    assembler = VectorAssembler(inputCols=[f"_in_{c}" for c in BOOSTED_FEATURES], outputCol="features")
     shared_root(t.spark)
-    train = train.checkpoint(eager=True)
-    gbt = boosted_estimator(trees=GRID_TREES[0], max_depth=GRID_DEPTHS[0], rate=GRID_RATE)
-    pipe = _pipeline(BOOSTED_FEATURES, gbt)
-    grid = ParamGridBuilder().addGrid(gbt.maxIter, list(GRID_TREES)) \
-        .addGrid(gbt.maxDepth, list(GRID_DEPTHS)).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid,
-                        evaluator=RegressionEvaluator(labelCol="passes", metricName="r2"),
-                        foldCol="fold", numFolds=2, parallelism=4, seed=SEED)
-    fitted = cv.fit(train)
-    scores = {(m[gbt.maxIter], m[gbt.maxDepth]): r for m, r in zip(grid, fitted.avgMetrics)}
+    data = assembler.transform(train).select("features", "passes", "fold").checkpoint(eager=True)
+    max_trees = max(GRID_TREES)
+
+    def score(depth: int, fold: int) -> list[float]:
+        fit_on = data.filter(F.col("fold") != fold)
+        held = data.filter(F.col("fold") == fold)
+        model = boosted_estimator(trees=max_trees, max_depth=depth, rate=GRID_RATE).fit(fit_on)
+        mse = model.evaluateEachIteration(held, "squared")
+        st = held.agg(F.count(F.lit(1)).alias("n"), F.var_pop("passes").alias("v")).first()
+        return [1.0 - m / st["v"] if st["v"] else float("nan") for m in mse]
+
+    jobs = [(d, f) for d in GRID_DEPTHS for f in (0, 1)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        curves = dict(zip(jobs, pool.map(lambda j: score(*j), jobs)))
     listed = [(n, d, l2) for n in GRID_TREES for d in GRID_DEPTHS for l2 in GRID_L2]
-    best = max(range(len(listed)), key=lambda i: (scores[listed[i][:2]], -i))
-    fitted.bestModel.write().overwrite().save(f"{new_work_dir(t.spark, 'models')}/boosted_best")
-    out = [(n, d, GRID_RATE, l2, float(scores[(n, d)]), i == best) for i, (n, d, l2) in enumerate(listed)]
+    means = [float(np.mean([curves[(d, f)][n - 1] for f in (0, 1)])) for n, d, _ in listed]
+    best = max(range(len(listed)), key=lambda i: (means[i], -i))
+    n, d, _ = listed[best]
+    final = _pipeline(BOOSTED_FEATURES, boosted_estimator(trees=n, max_depth=d, rate=GRID_RATE)).fit(train)
+    final.write().overwrite().save(f"{new_work_dir(t.spark, 'models')}/boosted_best")
+    out = [(n, d, GRID_RATE, l2, means[i], i == best) for i, (n, d, l2) in enumerate(listed)]
     return t.spark.createDataFrame(out, "trees int, max_depth int, learning_rate double, "
                                         "l2_penalty double, mean_r2 double, best boolean")
 
