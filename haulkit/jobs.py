@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.plans import cleaning, features, loads, lookups, modelling, reports, timing
+from haulkit.plans import cleaning, extract, features, loads, lookups, modelling, profiles, reports, timing
 from haulkit.sources.tables import MineTables
 from haulkit.streaming import cycles as streams
 
@@ -241,6 +241,30 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.learning_curve(_tables(spark, tables_dir))
 
 
+def haul_cycle_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.haul_cycle_extract(_tables(spark, tables_dir))
+
+
+def prepare_cycles_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.prepare_cycles_text(_tables(spark, tables_dir))
+
+
+def prepare_cycles_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.prepare_cycles_typed(_tables(spark, tables_dir))
+
+
+def prepare_cycles_clipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.prepare_cycles_clipped(_tables(spark, tables_dir))
+
+
+def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.build_feature_table(_tables(spark, tables_dir))
+
+
+def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.publish_layers(_tables(spark, tables_dir))
+
+
 def cycle_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.cycle_site_lookup(_tables(spark, tables_dir))
 
