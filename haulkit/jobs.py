@@ -241,6 +241,14 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.learning_curve(_tables(spark, tables_dir))
 
 
+def score_exported_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.score_exported_network(_tables(spark, tables_dir))
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.compare_models(_tables(spark, tables_dir))
+
+
 def haul_cycle_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.haul_cycle_extract(_tables(spark, tables_dir))
 

@@ -131,34 +131,70 @@ def stddev_ranking(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def pairwise_moments(df: DataFrame, cols: Sequence[str]):
+    """Pairwise-complete moments of every pair of columns, as NumPy matrices.
+
+    Values are shifted by their column means (one small aggregation) for
+    numerical stability.  Each Arrow batch is reduced to a handful of k x k
+    matrix products (counts, sums, sums of squares and cross products over
+    the rows where both columns are present); Spark sums the per-batch
+    matrices, so only k x k numbers per batch are shuffled.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = [float(means[f"m{i}"]) if means[f"m{i}"] is not None else 0.0 for i in range(k)]
+    names = [f"_v{i}" for i in range(k)]
+    narrow = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+
+    def moments(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            v = pdf[names].to_numpy(dtype=np.float64)
+            mask = ~np.isnan(v)
+            d = np.where(mask, v - np.array(shift), 0.0)
+            m = mask.astype(np.float64)
+            parts = np.stack([m.T @ m, d.T @ m, (d * d).T @ m, d.T @ d])
+            yield pd.DataFrame({"i": np.arange(parts.size), "v": parts.ravel()})
+
+    summed = narrow.mapInPandas(moments, "i long, v double").groupBy("i").agg(F.sum("v").alias("v"))
+    flat = np.zeros(4 * k * k)
+    for r in summed.collect():
+        flat[r["i"]] = r["v"]
+    n, sx, sxx, sxy = flat.reshape(4, k, k)
+    return n, sx, sxx, sxy
+
+
+def correlation_rows(cols: Sequence[str], n, sx, sxx, sxy) -> list[tuple]:
+    """(x, y, n, corr) for every ordered pair from pairwise moments; null when undefined."""
+    import math
+    out = []
+    k = len(cols)
+    for i in range(k):
+        for j in range(k):
+            cnt = n[i, j]
+            corr = None
+            if cnt >= 2:
+                # Pairwise-complete sums: sx[i, j] is the sum of x_i over rows where x_j is present.
+                cov = sxy[i, j] - sx[i, j] * sx[j, i] / cnt
+                vx = sxx[i, j] - sx[i, j] ** 2 / cnt
+                vy = sxx[j, i] - sx[j, i] ** 2 / cnt
+                tol = 1e-12
+                if vx > tol * max(sxx[i, j], 1e-300) and vy > tol * max(sxx[j, i], 1e-300):
+                    corr = float(max(-1.0, min(1.0, cov / math.sqrt(vx * vy))))
+            out.append((cols[i], cols[j], int(cnt), corr))
+    return out
+
+
 def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair over pairwise-complete rows.
 
-    Uses the regression moments (``regr_sxy``, ``regr_sxx``, ``regr_syy``)
-    so a constant column yields null instead of an error.  All pairs are
-    computed in one aggregation.
+    A pair with fewer than two complete rows, or with a constant column on
+    those rows, gets a null correlation.
     """
-    aggs = []
-    pairs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            if j < i:
-                continue
-            xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-            k = len(pairs)
-            pairs.append((x, y, k))
-            aggs += [F.regr_count(yc, xc).alias(f"_n{k}"), F.regr_sxy(yc, xc).alias(f"_sxy{k}"),
-                     F.regr_sxx(yc, xc).alias(f"_sxx{k}"), F.regr_syy(yc, xc).alias(f"_syy{k}")]
-    one = df.agg(*aggs)
-    structs = []
-    for x, y, k in pairs:
-        n = F.col(f"_n{k}")
-        denom = F.sqrt(F.col(f"_sxx{k}") * F.col(f"_syy{k}"))
-        corr = F.when((n >= 2) & (F.col(f"_sxx{k}") > 0) & (F.col(f"_syy{k}") > 0),
-                      F.try_divide(F.col(f"_sxy{k}"), denom))
-        structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), n.cast("bigint").alias("n"),
-                                corr.alias("corr")))
-        if x != y:
-            structs.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), n.cast("bigint").alias("n"),
-                                    corr.alias("corr")))
-    return one.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+    moments = pairwise_moments(df, cols)
+    return df.sparkSession.createDataFrame(correlation_rows(cols, *moments),
+                                           "x string, y string, n bigint, corr double")

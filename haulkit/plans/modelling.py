@@ -337,3 +337,107 @@ def learning_curve(t: MineTables, epochs: int = 50) -> DataFrame:
            for e, (tr, ev) in enumerate(after)]
     return t.spark.createDataFrame(out, "epoch int, train_loss double, val_loss double, "
                                         "train_rmse double, val_rmse double")
+
+
+# ---------------------------------------------------------------------------
+# Exported network and the model comparison.
+
+def export_network(spark: SparkSession, spec: NN.ModelSpec, theta: np.ndarray, name: str) -> str:
+    """Write a fitted ReLU network as an ONNX file under the shared folder; returns its path."""
+    from haulkit.sources.network_file import dense_relu_onnx
+
+    p = NN._unpack(spec, theta)
+    layers = [(p[f"w{k}"], p[f"b{k}"]) for k in range(len(spec.hidden))] + [(p["wout"], p["bout"])]
+    path = f"{new_work_dir(spark, 'models')}/{name}.onnx"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    out.write(bytearray(dense_relu_onnx(layers)))
+    out.close()
+    return path
+
+
+def onnx_scorer(path: str, batch_size: int = 4096):
+    """A batch UDF that scores float32 feature arrays with an ONNX file (loaded once per worker)."""
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+
+    def make_predict():
+        import onnxruntime as ort
+        local = path[len("file:"):] if path.startswith("file:") else path
+        session = ort.InferenceSession(local, providers=["CPUExecutionProvider"])
+        name = session.get_inputs()[0].name
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            return session.run(None, {name: x.astype(np.float32)})[0][:, 0].astype(np.float64)
+        return predict
+
+    return predict_batch_udf(make_predict, return_type=DoubleType(), batch_size=batch_size,
+                             input_tensor_shapes=[[len(MLP_FEATURES)]])
+
+
+def score_exported_network(t: MineTables) -> DataFrame:
+    """Fit the network, export it as an ONNX file, score every training row from the file.
+
+    ``in_spark`` is the same network scored in Spark in double precision, so
+    the export can be checked row by row.
+    """
+    rows = scaled_rows(t, MLP_FEATURES)
+    shared_root(t.spark)
+    spec = mlp_spec()
+    data = rows.withColumn("fold", F.when(F.col("split") == "train", 0).otherwise(1))
+    theta = NN.ParallelTrainer(data, [spec], eval_fold=1, seed=SEED).fit()[spec.name]
+    path = export_network(t.spark, spec, theta, "pass_network")
+    scorer = onnx_scorer(path)
+    base = rows.select("cycle_id", "passes", "features")
+    scored = NN.predict(base, spec, theta, out="in_spark")
+    return scored.select("cycle_id", "passes",
+                         scorer(F.col("features").cast("array<float>")).alias("prediction"),
+                         "in_spark").withColumn("rounded", round_to_long("prediction"))
+
+
+COMPARED_MODELS = ("linear", "tree", "forest", "linear_svr", "mlp", "lstm")
+
+
+def compare_models(t: MineTables) -> DataFrame:
+    """Train several pass regressors, score every modelling row and compare them.
+
+    One row per model and split: rows, MSE, RMSE and MAE of the rounded
+    prediction, the measured payload and the tonnage the predictions imply
+    (``payload + (predicted - passes) * bucket capacity``, unscaled).
+    """
+    spark = t.spark
+    shared_root(spark)
+    rows = model_rows(t).persist()
+    scored = []
+    mllib = {"linear": (LINEAR_FEATURES, linear_estimator()),
+             "tree": (TREE_FEATURES, DecisionTreeRegressor(featuresCol="features", labelCol="passes",
+                                                           maxDepth=7, seed=SEED)),
+             "forest": (FOREST_FEATURES, forest_estimator())}
+    for name, (cols, est) in mllib.items():
+        z = _zero_filled(rows, cols)
+        model = _pipeline(cols, est).fit(z.filter(F.col("split") == "train"))
+        scored.append(model.transform(z).select("cycle_id", "prediction", F.lit(name).alias("model")))
+    nets = {"linear_svr": (SVR_FEATURES, NN.ModelSpec(name="svr", kind="linear_svr", n_inputs=len(SVR_FEATURES),
+                                                      epochs=100, batch_size=32, learning_rate=0.01, seed=SEED)),
+            "mlp": (MLP_FEATURES, mlp_spec()),
+            "lstm": (LSTM_FEATURES, NN.ModelSpec(name="lstm", kind="lstm1", n_inputs=len(LSTM_FEATURES),
+                                                 lstm_units=30, hidden=(60, 30, 15), epochs=50, batch_size=5,
+                                                 seed=SEED))}
+    for name, (cols, spec) in nets.items():
+        sr = scaled_rows(t, cols)
+        data = sr.withColumn("fold", F.when(F.col("split") == "train", 0).otherwise(1))
+        theta = NN.ParallelTrainer(data, [spec], eval_fold=1, seed=SEED).fit()[spec.name]
+        scored.append(NN.predict(sr.select("cycle_id", "features"), spec, theta)
+                      .select("cycle_id", "prediction", F.lit(name).alias("model")))
+    allp = scored[0]
+    for s in scored[1:]:
+        allp = allp.unionByName(s)
+    facts = rows.select("cycle_id", "split", "passes", "bucket_capacity", "payload_t")
+    joined = allp.join(facts, "cycle_id").withColumn("rounded", round_to_long("prediction"))
+    err = (F.col("rounded") - F.col("passes")).cast("double")
+    return joined.groupBy("model", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"), F.sum("payload_t").alias("measured_tonnes"),
+        F.sum(F.col("payload_t") + err * F.col("bucket_capacity")).alias("implied_tonnes"))

@@ -1,0 +1,82 @@
+"""Export of a fitted ReLU network as an ONNX file, for scoring outside Spark.
+
+Only what a dense ReLU regressor needs is written: float32 initialisers and
+``MatMul``/``Add``/``Relu`` nodes, serialised directly in the protobuf wire
+format of ``onnx.proto`` (ir_version 8, default opset 13).
+"""
+
+from __future__ import annotations
+
+import struct
+
+import numpy as np
+
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    n &= (1 << 64) - 1
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _field(num: int, wire: int, payload: bytes) -> bytes:
+    return _varint((num << 3) | wire) + payload
+
+
+def _int(num: int, v: int) -> bytes:
+    return _field(num, 0, _varint(v))
+
+
+def _bytes(num: int, b: bytes) -> bytes:
+    return _field(num, 2, _varint(len(b)) + b)
+
+
+def _str(num: int, s: str) -> bytes:
+    return _bytes(num, s.encode())
+
+
+def _tensor(name: str, arr: np.ndarray) -> bytes:
+    a = np.ascontiguousarray(arr, dtype="<f4")
+    dims = b"".join(_int(1, d) for d in a.shape)
+    return dims + _int(2, 1) + _str(8, name) + _bytes(9, a.tobytes())
+
+
+def _value_info(name: str, width: int) -> bytes:
+    shape = _bytes(1, _str(2, "batch")) + _bytes(1, _int(1, width))
+    tensor_type = _int(1, 1) + _bytes(2, shape)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def _node(op: str, inputs: list[str], output: str, name: str) -> bytes:
+    return b"".join(_str(1, i) for i in inputs) + _str(2, output) + _str(3, name) + _str(4, op)
+
+
+def dense_relu_onnx(layers: list[tuple[np.ndarray, np.ndarray]], input_name: str = "features",
+                    output_name: str = "prediction") -> bytes:
+    """ONNX model bytes for ``x -> relu(x W1 + b1) ... -> x Wn + bn`` (no ReLU on the last layer)."""
+    nodes, inits = [], []
+    current = input_name
+    for i, (w, b) in enumerate(layers):
+        inits += [_tensor(f"W{i}", w), _tensor(f"B{i}", b.reshape(-1))]
+        nodes.append(_node("MatMul", [current, f"W{i}"], f"mm{i}", f"matmul{i}"))
+        last = i == len(layers) - 1
+        add_out = output_name if last else f"z{i}"
+        nodes.append(_node("Add", [f"mm{i}", f"B{i}"], add_out, f"add{i}"))
+        if not last:
+            nodes.append(_node("Relu", [add_out], f"a{i}", f"relu{i}"))
+            current = f"a{i}"
+    graph = (b"".join(_bytes(1, n) for n in nodes) + _str(2, "pass_network")
+             + b"".join(_bytes(5, t) for t in inits)
+             + _bytes(11, _value_info(input_name, layers[0][0].shape[0]))
+             + _bytes(12, _value_info(output_name, layers[-1][0].shape[1])))
+    opset = _str(1, "") + _int(2, 13)
+    return _int(1, 8) + _str(2, "haulkit") + _bytes(7, graph) + _bytes(8, opset)
+
+
+__all__ = ["dense_relu_onnx", "struct"]
