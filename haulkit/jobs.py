@@ -329,6 +329,10 @@ def exclude_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.exclude_origins(_tables(spark, tables_dir))
 
 
+def exclude_origins_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.exclude_origins_report(_tables(spark, tables_dir))
+
+
 def reconcile_loader_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.reconcile_loader_state(_tables(spark, tables_dir))
 

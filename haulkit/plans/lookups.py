@@ -333,6 +333,51 @@ def exclude_origins(t: MineTables, excluded=("DES",)) -> DataFrame:
         .select("cycle_id", "origin")
 
 
+_ORIGIN_SQL = """
+, origins AS (
+  SELECT id AS block_id,
+    CASE WHEN starts_with(b, 'OX') THEN 'OXI' WHEN starts_with(b, 'SU') THEN 'SUL'
+         WHEN starts_with(b, 'DE') OR starts_with(b, 'RI') OR starts_with(b, 'na') THEN 'NoDefinido'
+         WHEN regexp_matches(b, '^[0-9]') THEN 'TAJ' ELSE 'NoDefinido' END AS origin
+  FROM (SELECT id, string_split(nombre, '-')[4] AS b FROM dig_blocks)
+)"""
+
+EXCLUDE_ORIGINS_SQL = with_ctes(LIVE_CYCLES, SHOVEL_RECORDS, FLEET_UNITS, PASS_ROWS, CYCLE_PASS_FACTS,
+                                VALID_LOADS) + _ORIGIN_SQL + """
+SELECT v.cycle_id, o.origin
+FROM valid_loads v JOIN live_cycles c ON c.id = v.cycle_id
+LEFT JOIN shovel_records r ON r.id_palas = c.id_palas
+LEFT JOIN origins o ON o.block_id = r.block_id
+WHERE o.origin IS NULL OR o.origin NOT IN ('DES')"""
+
+
+def exclude_origins_report(t: MineTables, excluded=("DES",)) -> DataFrame:
+    """Valid loads, passes and pass tonnes per dig-block origin, and whether the origin is excluded.
+
+    Shows what an exclusion list would remove before it is applied; the
+    per-load rows combine map-side, one partial row per origin and task.
+    """
+    vl = core.valid_loads_frame(t)
+    parts = P.split_block_name("nombre")
+    origins = t.dig_blocks.select(F.col("id").alias("block_id"),
+                                  P.classify_origin(parts["block"]).alias("origin"))
+    return (vl.join(origins, "block_id", "left")
+            .groupBy("origin")
+            .agg(F.count(F.lit(1)).alias("loads"), F.sum("passes").cast("bigint").alias("passes"),
+                 F.sum("pass_tonnes").alias("pass_tonnes"))
+            .withColumn("excluded", F.coalesce(F.col("origin").isin(list(excluded)), F.lit(False))))
+
+
+EXCLUDE_ORIGINS_REPORT_SQL = with_ctes(LIVE_CYCLES, SHOVEL_RECORDS, FLEET_UNITS, PASS_ROWS, CYCLE_PASS_FACTS,
+                                       VALID_LOADS) + _ORIGIN_SQL + """
+SELECT o.origin, count(*) AS loads, CAST(sum(v.passes) AS BIGINT) AS passes, sum(v.pass_tonnes) AS pass_tonnes,
+       coalesce(o.origin IN ('DES'), false) AS excluded
+FROM valid_loads v JOIN live_cycles c ON c.id = v.cycle_id
+LEFT JOIN shovel_records r ON r.id_palas = c.id_palas
+LEFT JOIN origins o ON o.block_id = r.block_id
+GROUP BY o.origin"""
+
+
 def reconcile_loader_state(t: MineTables) -> DataFrame:
     """A delayed loader that still loaded counts as READY; keep only READY cycles."""
     cyc = core.with_shovel_record(core.live_cycles(t, ["id_palas", "id_cargadescarga"]), t)

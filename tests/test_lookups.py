@@ -21,6 +21,8 @@ CASES = [
     ("reconcile_loader_state", L.RECONCILE_LOADER_STATE_SQL, ["cycle_id"]),
     ("state_names", L.STATE_NAMES_SQL, None),
     ("unit_latest_state", L.UNIT_LATEST_STATE_SQL, ["unit_id"]),
+    ("exclude_origins", L.EXCLUDE_ORIGINS_SQL, ["cycle_id"]),
+    ("exclude_origins_report", L.EXCLUDE_ORIGINS_REPORT_SQL, ["origin"]),
 ]
 
 
