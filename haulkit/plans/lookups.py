@@ -395,9 +395,11 @@ def reconcile_loader_state(t: MineTables) -> DataFrame:
 RECONCILE_LOADER_STATE_SQL = with_ctes(LIVE_CYCLES, SHOVEL_RECORDS, PASS_ROWS, CYCLE_PASS_FACTS,
                                        STATE_CODES) + """
 , latest AS (
-  SELECT id_equipo AS unit_id, arg_max(id_detal_estado, (tiempo_inicio, id)) AS code
-  FROM equipment_states WHERE tiem_elimin IS NULL AND tiempo_inicio IS NOT NULL AND id_equipo IS NOT NULL
-  GROUP BY id_equipo
+  SELECT e.id_equipo AS unit_id, e.id_detal_estado AS code
+  FROM equipment_states e
+  JOIN (SELECT id_equipo, arg_max(id, (tiempo_inicio, id)) AS sid FROM equipment_states
+        WHERE tiem_elimin IS NULL AND tiempo_inicio IS NOT NULL AND id_equipo IS NOT NULL
+        GROUP BY id_equipo) l ON l.sid = e.id
 )
 SELECT c.id AS cycle_id, r.loader_id, CAST(f.passes AS INTEGER) AS passes
 FROM live_cycles c JOIN cycle_pass_facts f ON f.cycle_id = c.id

@@ -61,15 +61,14 @@ valid_loads AS (
 
 STATE_CODES = """
 state_codes AS (
-  SELECT d.id_detal_estado,
-         arg_min(d.nombre, d.id) AS detail_name,
-         arg_min(s.nombre, d.id) AS secondary_name,
-         arg_min(p.nombre, d.id) AS primary_name,
-         bool_or(coalesce(p.nombre = 'READY', false)) AS is_ready
-  FROM state_catalog d
-  LEFT JOIN state_catalog s ON s.id = d.id_tipo_estad
-  LEFT JOIN state_catalog p ON p.id = s.id_tipo_estad
-  GROUP BY d.id_detal_estado
+  SELECT id_detal_estado, detail_name, secondary_name, primary_name, is_ready FROM (
+    SELECT d.id_detal_estado, d.nombre AS detail_name, s.nombre AS secondary_name, p.nombre AS primary_name,
+           row_number() OVER (PARTITION BY d.id_detal_estado ORDER BY d.id) AS rn,
+           bool_or(coalesce(p.nombre = 'READY', false)) OVER (PARTITION BY d.id_detal_estado) AS is_ready
+    FROM state_catalog d
+    LEFT JOIN state_catalog s ON s.id = d.id_tipo_estad
+    LEFT JOIN state_catalog p ON p.id = s.id_tipo_estad)
+  WHERE rn = 1
 )"""
 
 
