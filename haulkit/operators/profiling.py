@@ -55,20 +55,105 @@ def mode_values(df: DataFrame, cols: Sequence[str]) -> dict:
     return {c: column_mode(df, c).first()[c] for c in cols}
 
 
+def order_statistics(values: DataFrame, col: str, ranks_by_target: dict, accuracy: int = 100_000,
+                     n: int | None = None) -> dict:
+    """Exact order statistics (0-based ranks) of a column without sorting the table.
+
+    A mergeable quantile sketch brackets each wanted rank to within a few
+    ``n / accuracy`` ranks; one pass counts the values below each bracket
+    and groups the values inside it (ties collapse, so a value that fills a
+    third of the table is one row); a window over those few distinct values
+    per bracket finds the exact value.  Memory per task stays bounded by the
+    sketch and the bracket size, whatever the table size or skew.
+    """
+    v = F.col(col)
+    if n is None:
+        n = values.count()
+    if n == 0:
+        return {k: None for k in ranks_by_target}
+    margin = 4.0 / accuracy + 2.0 / n
+    probs = []
+    for r in ranks_by_target.values():
+        p = (r + 0.5) / n
+        probs += [max(0.0, p - margin), min(1.0, p + margin)]
+    sketch = values.agg(F.percentile_approx(v, probs, accuracy).alias("q")).first()["q"]
+    brackets = {}
+    for i, (name, r) in enumerate(ranks_by_target.items()):
+        lo, hi = sketch[2 * i], sketch[2 * i + 1]
+        if probs[2 * i] == 0.0:
+            lo = None
+        if probs[2 * i + 1] == 1.0:
+            hi = None
+        brackets[name] = (r, lo, hi)
+    below = values.agg(*[
+        (F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"b{i}")
+        for i, (_, lo, _) in enumerate(brackets.values())]).first()
+    parts = []
+    for i, (name, (r, lo, hi)) in enumerate(brackets.items()):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (v >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (v <= F.lit(hi))
+        parts.append(values.filter(cond).groupBy(v.alias("value")).count()
+                     .withColumn("target", F.lit(i)).withColumn("want", F.lit(r - below[f"b{i}"])))
+    cand = parts[0]
+    for p in parts[1:]:
+        cand = cand.unionByName(p)
+    w = Window.partitionBy("target").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hits = (cand.withColumn("upto", F.sum("count").over(w))
+            .filter((F.col("upto") - F.col("count") <= F.col("want")) & (F.col("want") < F.col("upto")))
+            .select("target", "value").collect())
+    found = {h["target"]: h["value"] for h in hits}
+    names = list(brackets)
+    missing = [names[i] for i in range(len(names)) if i not in found]
+    if missing:
+        # The sketch missed (only possible for tiny tables): rank every value of the column.
+        full = values.groupBy(v.alias("value")).count()
+        w2 = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = full.withColumn("upto", F.sum("count").over(w2)).collect()
+        for i, name in enumerate(names):
+            if i in found:
+                continue
+            r = brackets[name][0]
+            for row in ranked:
+                if row["upto"] - row["count"] <= r < row["upto"]:
+                    found[i] = row["value"]
+                    break
+    return {names[i]: found.get(i) for i in range(len(names))}
+
+
+def exact_quantiles(values: DataFrame, col: str, probs, accuracy: int = 100_000) -> tuple[int, dict]:
+    """Quantiles with linear interpolation between order statistics (position ``p (n - 1)``)."""
+    n = values.count()
+    if n == 0:
+        return 0, {p: None for p in probs}
+    ranks = {}
+    for p in probs:
+        pos = p * (n - 1)
+        k = int(pos // 1)
+        ranks[(p, 0)] = k
+        ranks[(p, 1)] = min(k + 1, n - 1)
+    stats = order_statistics(values, col, ranks, accuracy, n)
+    out = {}
+    for p in probs:
+        pos = p * (n - 1)
+        k = int(pos // 1)
+        frac = pos - k
+        lo, hi = stats[(p, 0)], stats[(p, 1)]
+        out[p] = lo + (hi - lo) * frac if frac else lo
+    return n, out
+
+
 def exact_quartiles(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """Exact Q1, Q3 (linear interpolation between order statistics), IQR and n per measure."""
     rows = []
     for name, expr in measures.items():
-        v = df.select(expr.cast("double").alias("v")).filter(F.col("v").isNotNull())
-        rows.append(v.agg(
-            F.lit(name).alias("measure"), F.count(F.lit(1)).alias("n"),
-            F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("measure", F.col("n").cast("bigint"),
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
-                      (F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
+        vals = df.select(expr.cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+        n, q = exact_quantiles(vals, "v", (0.25, 0.75))
+        q1, q3 = q[0.25], q[0.75]
+        rows.append((name, n, q1, q3, None if q1 is None else q3 - q1))
+    return df.sparkSession.createDataFrame(rows, "measure string, n bigint, q1 double, q3 double, iqr double")
 
 
 def approx_quartiles(df: DataFrame, measures: dict[str, Column], accuracy: int = 10_000) -> DataFrame:

@@ -74,3 +74,29 @@ def test_fill_forward_edge_case(spark):
     df = spark.createDataFrame([(1, None), (2, ten), (3, None), (4, None)], "k long, t timestamp")
     out = fill_forward(df, ["k"], F.floor(F.col("k") / 2), ["t"], 3.0).orderBy("k").collect()
     assert [r.t for r in out] == [None, ten, ten + dt.timedelta(seconds=3), ten + dt.timedelta(seconds=3)]
+
+
+def test_clip_edge_case(spark):
+    from haulkit.operators import profiling as prof
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
+    q = prof.exact_quartiles(df, {"v": F.col("v")}).first()
+    assert (q.q1, q.q3) == (1.75, 4.75)
+    lo, hi = prof.iqr_fences(q.q1, q.q3)
+    assert (lo, hi) == (-3.0, 9.0)
+    got = [r.c for r in df.select(prof.clip(F.col("v"), lo, hi).alias("c")).collect()]
+    assert got == [1.0, 2.0, 3.0, 9.0, None]
+
+
+@pytest.mark.parametrize("accuracy", [20, 100_000])
+def test_exact_quantiles_against_numpy(spark, accuracy):
+    import numpy as np
+    from haulkit.operators.profiling import exact_quantiles
+    rng = np.random.default_rng(7)
+    # A third of the values repeat one hot value; the rest are spread out.
+    vals = np.concatenate([np.full(3000, 42.0), rng.normal(40, 15, 6000).round(2)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(5)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    n, q = exact_quantiles(df, "v", probs, accuracy=accuracy)
+    assert n == len(vals)
+    for p in probs:
+        assert abs(q[p] - np.percentile(vals, p * 100)) < 1e-9
