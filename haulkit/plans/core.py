@@ -76,10 +76,19 @@ def chosen_pass_rows(t: MineTables) -> DataFrame:
 
 
 def cycle_pass_facts_frame(t: MineTables, extra: Sequence[str] = ()) -> DataFrame:
-    """Live cycles with their chosen pass row, pass count and pass tonnes."""
-    cyc = live_cycles(t, ["id_cargadescarga", *extra])
+    """Live cycles with their chosen pass row, pass count and pass tonnes.
+
+    Copies of a cycle share its business key, which is never null, so the
+    live rows are joined to the pass rows first and the copies collapsed
+    afterwards on ``(business key, row key)``: that deduplication reuses the
+    join's partitioning, and the cycles are shuffled once instead of twice.
+    """
+    wanted = ["id", "id_cargadescarga"] + [c for c in extra if c not in ("id", "id_cargadescarga")]
+    hc = live_rows(t.haul_cycles).select(*wanted)
     pr = chosen_pass_rows(t)
-    return (cyc.join(pr, "id_cargadescarga", "left")
+    return (hc.join(pr, "id_cargadescarga", "left")
+            .dropDuplicates(["id_cargadescarga", "id"])
+            .withColumnRenamed("id", "cycle_id")
             .withColumn("passes", F.coalesce(F.col("passes"), F.lit(0)).cast("int"))
             .withColumn("pass_tonnes", F.coalesce(F.col("pass_tonnes"), F.lit(0.0))))
 
