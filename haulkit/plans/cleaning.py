@@ -10,7 +10,6 @@ from haulkit.functions.measures import payload_tonnes
 from haulkit.functions.timestamps import parse_site_time, seconds_between, shift_millis, site_local_time
 from haulkit.operators import profiling as prof
 from haulkit.operators.ordered import fill_forward
-from haulkit.operators.versions import live_rows
 from haulkit.plans import core
 from haulkit.plans.sql_common import LIVE_CYCLES, PASS_ROWS, CYCLE_PASS_FACTS, with_ctes
 from haulkit.sources import schemas

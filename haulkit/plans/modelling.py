@@ -23,7 +23,6 @@ from haulkit.functions.measures import round_to_long
 from haulkit.operators import features as FE
 from haulkit.operators import neural as NN
 from haulkit.operators.regression import centred_gram, ols_from_centred
-from haulkit.plans import core
 from haulkit.plans.features import (FEATURES, LINEAR_FEATURES, LOADER_COLUMNS, SPLIT_SEED,
                                     training_rows, with_loader_indicators, with_ordered_split,
                                     with_random_split)

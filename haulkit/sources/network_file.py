@@ -7,8 +7,6 @@ format of ``onnx.proto`` (ir_version 8, default opset 13).
 
 from __future__ import annotations
 
-import struct
-
 import numpy as np
 
 
@@ -77,6 +75,3 @@ def dense_relu_onnx(layers: list[tuple[np.ndarray, np.ndarray]], input_name: str
              + _bytes(12, _value_info(output_name, layers[-1][0].shape[1])))
     opset = _str(1, "") + _int(2, 13)
     return _int(1, 8) + _str(2, "haulkit") + _bytes(7, graph) + _bytes(8, opset)
-
-
-__all__ = ["dense_relu_onnx", "struct"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from haulkit.operators import features as FE
 from haulkit.plans import core
-from haulkit.plans.features import FEATURES, LINEAR_FEATURES, LOADER_CATEGORIES, with_loader_indicators
+from haulkit.plans.features import FEATURES, LOADER_CATEGORIES, with_loader_indicators
 from haulkit.plans.modelling import save_linear_model, score_with_saved
 from haulkit.session import new_work_dir
 from haulkit.sources import schemas
@@ -96,7 +96,3 @@ def stream_score_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-score")
     score_stream(spark, tables_dir, model_path, f"{work}/scores", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/scores")
-
-
-__all__ = ["cycle_stream", "stream_encode_scale", "stream_score_cycles", "encode_scale_stream",
-           "score_stream", "LINEAR_FEATURES"]

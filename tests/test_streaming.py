@@ -1,6 +1,5 @@
 import tempfile
 
-from pyspark.sql import functions as F
 
 from haulkit import jobs
 from haulkit.plans import features as FT

@@ -1,10 +1,9 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from haulkit import jobs
-from haulkit.operators.timeline import flagged_seconds, state_at_points
+from haulkit.operators.timeline import state_at_points
 from haulkit.plans import timing as T
 from tests.oracle import check_against_sql
 
