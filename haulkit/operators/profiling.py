@@ -55,6 +55,12 @@ def mode_values(df: DataFrame, cols: Sequence[str]) -> dict:
     return {c: column_mode(df, c).first()[c] for c in cols}
 
 
+# Upper bound on the values ranked in one task when selecting an order
+# statistic, and on the quantile sketch's accuracy parameter.
+MAX_BRACKET_VALUES = 1_600_000
+MAX_SKETCH_ACCURACY = 50_000_000
+
+
 def order_statistics(values: DataFrame, col: str, ranks_by_target: dict, accuracy: int = 100_000,
                      n: int | None = None) -> dict:
     """Exact order statistics (0-based ranks) of a column without sorting the table.
@@ -71,6 +77,9 @@ def order_statistics(values: DataFrame, col: str, ranks_by_target: dict, accurac
         n = values.count()
     if n == 0:
         return {k: None for k in ranks_by_target}
+    # The bracket holds about 8 n / accuracy values and is ranked in one task
+    # per target, so the sketch gets finer as the table grows.
+    accuracy = int(min(max(accuracy, n // MAX_BRACKET_VALUES * 8), MAX_SKETCH_ACCURACY))
     margin = 4.0 / accuracy + 2.0 / n
     probs = []
     for r in ranks_by_target.values():
