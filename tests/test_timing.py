@@ -34,3 +34,56 @@ def test_ready_seconds_edge_case(spark):
         r = {row.point_id: row.flag_micros for row in
              state_at_points(states, pts, bucket_micros=width).collect()}
         assert (r[1] - r[0]) / 1e6 == 60.0
+
+
+def _brute_force(states, points):
+    """State in force and cumulative flagged seconds, computed row by row."""
+    out = {}
+    for pid, unit, t in points:
+        if unit is None or t is None:
+            out[pid] = (None, None)
+            continue
+        mine = sorted((s for s in states if s[0] == unit and s[1] is not None), key=lambda s: (s[1], s[2]))
+        total, in_force = 0.0, None
+        for i, (u, st, sid, flag) in enumerate(mine):
+            if st > t:
+                break
+            in_force = sid
+            end = mine[i + 1][1] if i + 1 < len(mine) else None
+            stop = t if end is None or end > t else end
+            if flag:
+                total += (stop - st).total_seconds()
+        out[pid] = (in_force, total)
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_state_timeline_against_brute_force(spark, partitions):
+    import random
+    rnd = random.Random(partitions)
+    base = dt.datetime(2024, 1, 1)
+    states, points = [], []
+    sid = 0
+    for unit in range(1, 5):
+        # Unit 1 is hot: most of the changes.
+        for _ in range(300 if unit == 1 else 25):
+            sid += 1
+            t = base + dt.timedelta(seconds=rnd.randrange(0, 5 * 86400))
+            states.append((unit, t, sid, rnd.random() < 0.6))
+        sid += 1
+        states.append((unit, states[-1][1], sid, False))  # a second change at the same instant
+    for pid in range(400):
+        unit = rnd.choice([1, 2, 3, 4, 9, None])
+        t = None if pid % 37 == 0 else base + dt.timedelta(seconds=rnd.randrange(-3600, 6 * 86400))
+        points.append((pid, unit, t))
+    s_df = spark.createDataFrame(states, "unit long, t timestamp, state_id long, flag boolean") \
+        .repartition(partitions)
+    p_df = spark.createDataFrame(points, "point_id long, unit long, t timestamp").repartition(partitions)
+    got = {r.point_id: (r.in_force_id, None if r.flag_micros is None else r.flag_micros / 1e6)
+           for r in state_at_points(s_df, p_df, bucket_micros=6 * 3_600_000_000).collect()}
+    want = _brute_force(states, points)
+    assert got.keys() == want.keys()
+    for pid, (sid_w, secs_w) in want.items():
+        sid_g, secs_g = got[pid]
+        assert sid_g == sid_w, pid
+        assert (secs_g is None and secs_w is None) or abs(secs_g - secs_w) < 1e-6, pid
