@@ -241,6 +241,12 @@ def table_summary(t: MineTables) -> DataFrame:
     return out
 
 
+TABLE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"CAST({len(schemas.columns(name))} AS INTEGER) AS column_count FROM {name}"
+    for name in SOURCE_TABLES)
+
+
 # ---------------------------------------------------------------------------
 # Text-encoded extracts: the jobs below take a DataFrame of text columns as
 # written to text files and bring the values back to typed columns.

@@ -18,6 +18,7 @@ CASES = [
     ("fill_zero", C.FILL_ZERO_SQL, ["cycle_id"]),
     ("distinct_locations", C.DISTINCT_LOCATIONS_SQL, ["value"]),
     ("pass_count_distribution", C.PASS_COUNT_DISTRIBUTION_SQL, ["passes"]),
+    ("table_summary", C.TABLE_SUMMARY_SQL, ["table_name"]),
 ]
 
 
