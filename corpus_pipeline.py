@@ -43,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
     kept = classes.filter("class_id is not null").groupBy("class_id").agg(first).select("first.doc_id", "first.text_key")
     unnamed = classes.filter("class_id is null").select("doc_id", "text_key").distinct()
-    named = docs.join(kept, _same_document(docs, kept), "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, _same_document(docs, kept), "left_semi")
+    named = named.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
     return named.unionByName(docs.join(unnamed, _same_document(docs, unnamed), "left_semi"))
 
 
