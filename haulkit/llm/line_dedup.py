@@ -72,7 +72,7 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = M
     kept = F.filter(all_lines, lambda x: ~F.array_contains("_drop", _line_hash(x)) | (F.trim(x) == ""))
     text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     dropped = F.when(F.col("_drop").isNull(), 0).otherwise(F.size(all_lines) - F.size(kept))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"],
                          dropped.cast("int").alias("lines_dropped"))
 
 

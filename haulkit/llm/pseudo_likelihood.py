@@ -196,7 +196,7 @@ def score_likelihood(docs: DataFrame, network: Network, numbers: WordNumbers) ->
                 words, starts = number_words(part["text"].to_pylist(), known)
                 at, text = positions(starts)
                 logs = [own.log_likelihood(words, at[i:i + 8192]) for i in range(0, len(at), 8192)]
-                total = np.bincount(text, np.concatenate([*logs, np.zeros(0)]), part.num_rows)
+                total = np.bincount(text, np.concatenate([*logs, np.zeros(0)]), part.num_rows).astype(float)
                 count = np.bincount(text, minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(count), pa.array(total), pa.array(total / np.maximum(1, count))],

@@ -113,16 +113,16 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
         F.first("good").alias("good"))
     texts = (docs.select("text", F.xxhash64("text").alias("text_key")).filter(F.pmod("text_key", F.lit(part)) == 0)
              .groupBy("text_key").agg(F.first("text").alias("text")))
-    both = keep(texts.join(chosen, "text_key").select("text", F.explode(F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("x")).select("text", "x.*"),
-        "quality-sample")
+    both = keep(_features(texts.join(chosen, "text_key").select("text", "good")).drop("text"), "quality-sample").select(
+        "_features", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
+                                       F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("x"),
+    ).select("_features", "x.*")
     scorer = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", regParam=1e-4, maxIter=30,
                                 rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction")
-    model = scorer.fit(_features(both))
+    model = scorer.fit(both)
     scored = model.transform(_features(docs)).withColumn("quality", F.when(
-        F.trim(F.coalesce("text", F.lit(""))) == "", 0.0).otherwise(vector_to_array("_probability")[1]))
-    return scored.select(*docs.columns, "quality")
+        F.col("text").rlike(r"\S"), vector_to_array("_probability")[1]).otherwise(0.0))
+    return scored.select(*[c for c in docs.columns if c != "quality"], "quality")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def fold(text: str | None) -> str:
     if not text.isascii():
         text = text.translate(LOOK_ALIKES)
     text = _MIXED.sub(lambda m: m[0].translate(WRITTEN_FOR) if re.search(r"[^\W\d_]", m[0]) else m[0], text)
-    return f" {' '.join(_WORD.findall(text))} "
+    return f" {' '.join(_WORD.findall(text))} ".replace("l", "i")  # 1 may stand for either
 
 
 def _terms(word: str) -> list[str]:
@@ -79,10 +79,10 @@ class Matcher:
     def __init__(self, lexicon: Lexicon):
         self.automaton = ahocorasick.Automaton()
         for term, weight in lexicon.weights.items():
-            pattern = f" {term[:-1]}" if term.endswith("*") else f" {term} "
+            pattern = fold(term.rstrip("*"))[:-1 if term.endswith("*") else None]
             self.automaton.add_word(pattern, (len(pattern), weight))
         for phrase in lexicon.exceptions:
-            self.automaton.add_word(f" {phrase} ", (len(phrase) + 2, None))
+            self.automaton.add_word(fold(phrase), (len(fold(phrase)), None))
         self.automaton.make_automaton()
 
     def weigh(self, folded: str) -> float:
