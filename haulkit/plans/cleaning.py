@@ -203,9 +203,10 @@ ZERO_FILLED = ("tonelajevims", "nivelcombuscargado", "nivelcombusdescargado", "v
 
 
 def fill_zero(t: MineTables) -> DataFrame:
-    """Null numeric measures become 0 and the operator flag false; text and times untouched."""
+    """Null numeric measures become 0 and the operator flag false; NaN, text and times stay."""
     cyc = core.live_cycles(t, [*ZERO_FILLED, "yn_operador", "dumpreal", "tiem_carga"])
-    return cyc.fillna(0.0, subset=list(ZERO_FILLED)).fillna(False, subset=["yn_operador"]) \
+    filled = {c: F.coalesce(c, F.lit(0.0)) for c in ZERO_FILLED}
+    return cyc.withColumns({**filled, "yn_operador": F.coalesce("yn_operador", F.lit(False))}) \
         .select("cycle_id", *ZERO_FILLED, "yn_operador", "dumpreal", "tiem_carga")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkit.functions import measures as M
@@ -64,18 +64,16 @@ def fleet_units(t: MineTables) -> DataFrame:
 
 def chosen_pass_rows(t: MineTables) -> DataFrame:
     """Per cycle business key: the live pass-sensor row with the highest id."""
-    ps = live_rows(t.pass_sensors)
-    best = ps.groupBy("id_cargadescarga").agg(
-        F.max(F.struct("id", "coord_x", "tonelaje", "has_block")).alias("_r"))
-    return best.select(
-        "id_cargadescarga",
-        F.col("_r.id").alias("pass_row_id"),
-        P.count_elements(F.col("_r.coord_x")).cast("int").alias("passes"),
-        P.pass_tonnes(F.col("_r.tonelaje")).alias("pass_tonnes"),
-        F.col("_r.has_block").alias("has_block"))
-
-
-def cycle_pass_facts_frame(t: MineTables, extra: Sequence[str] = ()) -> DataFrame:
+    rows = live_rows(t.pass_sensors).select(  # counts and sums travel, not the arrays
+        "id_cargadescarga", F.col("id").alias("pass_row_id"),
+        P.count_elements(F.col("coord_x")).cast("int").alias("passes"),
+        P.pass_tonnes(F.col("tonelaje")).alias("pass_tonnes"), "has_block")
+    best = rows.groupBy("id_cargadescarga").agg(
+        F.max(F.struct("pass_row_id", "passes", "pass_tonnes", "has_block")).alias("_r"))
+    return best.select("id_cargadescarga", "_r.*")
+
+
+def cycle_pass_facts_frame(t: MineTables, extra: Sequence[str] = (), where: Column | None = None) -> DataFrame:
     """Live cycles with their chosen pass row, pass count and pass tonnes.
 
     Copies of a cycle share its business key, which is never null, so the
@@ -85,6 +83,8 @@ def cycle_pass_facts_frame(t: MineTables, extra: Sequence[str] = ()) -> DataFram
     """
     wanted = ["id", "id_cargadescarga"] + [c for c in extra if c not in ("id", "id_cargadescarga")]
     hc = live_rows(t.haul_cycles).select(*wanted)
+    if where is not None:  # a condition on the cycles alone, applied in the scan
+        hc = hc.filter(where)
     pr = chosen_pass_rows(t)
     return (hc.join(pr, "id_cargadescarga", "left")
             .dropDuplicates(["id_cargadescarga", "id"])
@@ -167,17 +167,16 @@ def valid_loads_frame(t: MineTables, extra: Sequence[str] = (),
     """Live cycles whose payload, pass tonnes, pass count and bucket capacity are plausible."""
     r = dict(VALID_LOAD_RULES, **(rules or {}))
     lo, hi = r["pass_tonnes_range"]
-    cyc = cycle_pass_facts_frame(t, ["id_palas", "tonelajevims", *extra])
+    payload = M.payload_tonnes("tonelajevims")
+    plausible = (payload > r["min_payload_t"]) & ~F.isnan(payload)  # Spark ranks NaN above all numbers
+    cyc = (cycle_pass_facts_frame(t, ["id_palas", "tonelajevims", *extra], plausible)
+           .filter(F.col("pass_tonnes").between(lo, hi) & (F.col("passes") >= r["min_passes"])))
     rec = shovel_records(t)
     units = fleet_units(t).select(F.col("unit_id").alias("loader_id"),
                                   F.col("capacidad_pes").alias("bucket_t"))
     out = (cyc.join(rec, "id_palas", "left").join(units, "loader_id", "left")
-           .withColumn("payload_t", M.payload_tonnes("tonelajevims")))
-    keep = ((F.col("payload_t") > r["min_payload_t"])
-            & F.col("pass_tonnes").between(lo, hi)
-            & (F.col("passes") >= r["min_passes"])
-            & (F.col("bucket_t") != 0))
-    return out.filter(F.coalesce(keep, F.lit(False)))
+           .withColumn("payload_t", payload))
+    return out.filter(F.col("bucket_t") != 0)
 
 
 TRAINING_FEATURES = (

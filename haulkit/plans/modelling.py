@@ -63,8 +63,13 @@ def _predictions(scored: DataFrame) -> DataFrame:
                          round_to_long("prediction").alias("rounded"))
 
 
+#: Tree models draw their samples by partition and row order, so both are fixed for repeatable models.
+TRAINING_PARTITIONS = 32
+
+
 def _fit_and_test(t: MineTables, cols, estimator) -> DataFrame:
-    rows = _zero_filled(model_rows(t), cols).persist()
+    rows = (_zero_filled(model_rows(t), cols).repartition(TRAINING_PARTITIONS, "cycle_id")
+            .sortWithinPartitions("cycle_id").persist())
     model = _pipeline(cols, estimator).fit(rows.filter(F.col("split") == "train"))
     return _predictions(model.transform(rows.filter(F.col("split") == "test")))
 
