@@ -64,7 +64,7 @@ def _predictions(scored: DataFrame) -> DataFrame:
 
 
 #: Tree models draw their samples by partition and row order, so both are fixed for repeatable models.
-TRAINING_PARTITIONS = 32
+TRAINING_PARTITIONS = 8
 
 
 def _fit_and_test(t: MineTables, cols, estimator) -> DataFrame:
