@@ -41,14 +41,15 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 def base32_sha1(payload: Column) -> Column:
     """Upper-case base32 of the SHA-1 of ``payload``: four letters for every five hex digits."""
-    digits = F.sha1(payload)
+    def encoded(digits: Column) -> Column:
+        def letters(group: Column) -> Column:
+            number = F.conv(F.substring(digits, group * 5 + 1, F.lit(5)), 16, 10).cast("int")
+            return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(number, s).bitwiseAND(31) + 1, F.lit(1))
+                              for s in (15, 10, 5, 0)])
 
-    def letters(group: Column) -> Column:
-        number = F.conv(F.substring(digits, group * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(number, s).bitwiseAND(31) + 1, F.lit(1))
-                          for s in (15, 10, 5, 0)])
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), letters), "")
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), letters), "")
+    return F.transform(F.array(F.sha1(payload)), encoded)[0]  # hashes the payload once, not for every letter
 
 
 def write_archives(pages: DataFrame, path: str, captured: datetime | None = None,
