@@ -6,348 +6,117 @@ Nothing here collects rows; callers write or display the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.plans import cleaning, extract, features, loads, lookups, modelling, profiles, reports, timing
+from haulkit.plans import (cleaning, extract, features, loads, lookups, modelling, operations, profiles, reports,
+                           timing)
 from haulkit.sources.tables import MineTables
 from haulkit.streaming import cycles as streams
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> MineTables:
-    return MineTables(spark, tables_dir)
-
-
-def fleet_valid_load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.fleet_valid_load_totals(_tables(spark, tables_dir))
-
-
-def latest_shovel_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.latest_shovel_records(_tables(spark, tables_dir))
-
-
-def fleet_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.fleet_hierarchy(_tables(spark, tables_dir))
-
-
-def cycle_pass_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.cycle_pass_facts(_tables(spark, tables_dir))
-
-
-def valid_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.valid_loads(_tables(spark, tables_dir))
-
-
-def pass_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.pass_training_rows(_tables(spark, tables_dir))
-
-
-def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.null_profile(_tables(spark, tables_dir))
-
-
-def sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.sparse_columns(_tables(spark, tables_dir))
-
-
-def impute_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.impute_modes(_tables(spark, tables_dir))
-
-
-def dedup_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.dedup_cycles(_tables(spark, tables_dir))
-
-
-def dedup_scalar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.dedup_scalar_columns(_tables(spark, tables_dir))
-
-
-def fill_cycle_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.fill_cycle_timestamps(_tables(spark, tables_dir))
-
-
-def offset_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.offset_cycle_times(_tables(spark, tables_dir))
-
-
-def cycle_local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.cycle_local_times(_tables(spark, tables_dir))
-
-
-def replace_void_token(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.replace_void_token(_tables(spark, tables_dir))
-
-
-def quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quartiles(_tables(spark, tables_dir))
-
-
-def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.approx_quartiles(_tables(spark, tables_dir))
-
-
-def clip_load_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clip_load_seconds(_tables(spark, tables_dir))
-
-
-def fill_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.fill_zero(_tables(spark, tables_dir))
-
-
-def distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.distinct_locations(_tables(spark, tables_dir))
-
-
-def pass_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.pass_count_distribution(_tables(spark, tables_dir))
-
-
-def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.table_summary(_tables(spark, tables_dir))
-
-
-def truck_ready_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timing.truck_ready_times(_tables(spark, tables_dir))
-
-
-def shovel_cycle_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timing.shovel_cycle_extract(_tables(spark, tables_dir))
-
-
-def loader_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timing.loader_productivity(_tables(spark, tables_dir))
-
-
-def truck_state_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timing.truck_state_at_load(_tables(spark, tables_dir))
-
-
-def one_hot_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.one_hot_fit(_tables(spark, tables_dir))
-
-
-def one_hot_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.one_hot_apply(_tables(spark, tables_dir))
-
-
-def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.min_max_scale(_tables(spark, tables_dir))
-
-
-def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.screen_features(_tables(spark, tables_dir))
-
-
-def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.assemble_features(_tables(spark, tables_dir))
-
-
-def split_random(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.split_random(_tables(spark, tables_dir))
-
-
-def split_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.split_ordered(_tables(spark, tables_dir))
-
-
-def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.feature_ranges(_tables(spark, tables_dir))
-
-
-def rank_by_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rank_by_stddev(_tables(spark, tables_dir))
-
-
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.correlation_matrix(_tables(spark, tables_dir))
-
-
-def dig_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dig_point_counts(_tables(spark, tables_dir))
-
-
-def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.regression_metrics(_tables(spark, tables_dir))
-
-
-def tonnage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.tonnage_impact(_tables(spark, tables_dir))
-
-
-def tonnage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.tonnage_totals(_tables(spark, tables_dir))
-
-
-def actual_vs_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.actual_vs_predicted_counts(_tables(spark, tables_dir))
-
-
-def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_linear(_tables(spark, tables_dir))
-
-
-def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_tree(_tables(spark, tables_dir))
-
-
-def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_forest(_tables(spark, tables_dir))
-
-
-def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_boosted(_tables(spark, tables_dir))
-
-
-def tree_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.tree_importance(_tables(spark, tables_dir))
-
-
-def ols_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.ols_summary(_tables(spark, tables_dir))
-
-
-def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.score_batch(_tables(spark, tables_dir))
-
-
-def validate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.validate_saved_model(_tables(spark, tables_dir))
-
-
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.grid_search(_tables(spark, tables_dir))
-
-
-def fit_linear_svr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_linear_svr(_tables(spark, tables_dir))
-
-
-def fit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_mlp(_tables(spark, tables_dir))
-
-
-def fit_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.fit_lstm(_tables(spark, tables_dir))
-
-
-def mlp_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.mlp_grid_search(_tables(spark, tables_dir))
-
-
-def gradient_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.gradient_importance(_tables(spark, tables_dir))
-
-
-def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.learning_curve(_tables(spark, tables_dir))
-
-
-def score_exported_network(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.score_exported_network(_tables(spark, tables_dir))
-
-
-def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.compare_models(_tables(spark, tables_dir))
-
-
-def haul_cycle_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.haul_cycle_extract(_tables(spark, tables_dir))
-
-
-def prepare_cycles_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.prepare_cycles_text(_tables(spark, tables_dir))
-
-
-def prepare_cycles_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.prepare_cycles_typed(_tables(spark, tables_dir))
-
-
-def prepare_cycles_clipped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.prepare_cycles_clipped(_tables(spark, tables_dir))
-
-
-def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.build_feature_table(_tables(spark, tables_dir))
-
-
-def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.publish_layers(_tables(spark, tables_dir))
-
-
-def cycle_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.cycle_site_lookup(_tables(spark, tables_dir))
-
-
-def cycle_route_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.cycle_route_nodes(_tables(spark, tables_dir))
-
-
-def cycle_dry_tonnes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.cycle_dry_tonnes(_tables(spark, tables_dir))
-
-
-def shift_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.shift_cycles(_tables(spark, tables_dir))
-
-
-def payload_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.payload_efficiency(_tables(spark, tables_dir))
-
-
-def elevation_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.elevation_change(_tables(spark, tables_dir))
-
-
-def route_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.route_profile(_tables(spark, tables_dir))
-
-
-def fuel_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.fuel_usage(_tables(spark, tables_dir))
-
-
-def estimate_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.estimate_passes(_tables(spark, tables_dir))
-
-
-def repair_pass_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.repair_pass_count(_tables(spark, tables_dir))
-
-
-def convert_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.convert_units(_tables(spark, tables_dir))
-
-
-def round_block_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.round_block_tonnage(_tables(spark, tables_dir))
-
-
-def block_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.block_origin(_tables(spark, tables_dir))
-
-
-def exclude_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.exclude_origins(_tables(spark, tables_dir))
-
-
-def exclude_origins_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.exclude_origins_report(_tables(spark, tables_dir))
-
-
-def reconcile_loader_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.reconcile_loader_state(_tables(spark, tables_dir))
-
-
-def state_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.state_names(_tables(spark, tables_dir))
-
-
-def unit_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.unit_latest_state(_tables(spark, tables_dir))
-
-
-def stream_encode_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.stream_encode_scale(spark, tables_dir)
-
-
-def stream_score_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.stream_score_cycles(spark, tables_dir)
+def _job(plan: Callable[[MineTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The plan as a function of a session and the folder of its tables."""
+    @wraps(plan)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(MineTables(spark, tables_dir))
+    return run
+
+
+fleet_valid_load_totals = _job(loads.fleet_valid_load_totals)
+latest_shovel_records = _job(loads.latest_shovel_records)
+fleet_hierarchy = _job(loads.fleet_hierarchy)
+cycle_pass_facts = _job(loads.cycle_pass_facts)
+valid_loads = _job(loads.valid_loads)
+pass_training_rows = _job(loads.pass_training_rows)
+null_profile = _job(cleaning.null_profile)
+sparse_columns = _job(cleaning.sparse_columns)
+impute_modes = _job(cleaning.impute_modes)
+dedup_cycles = _job(cleaning.dedup_cycles)
+dedup_scalar_columns = _job(cleaning.dedup_scalar_columns)
+fill_cycle_timestamps = _job(cleaning.fill_cycle_timestamps)
+offset_cycle_times = _job(cleaning.offset_cycle_times)
+cycle_local_times = _job(cleaning.cycle_local_times)
+replace_void_token = _job(cleaning.replace_void_token)
+quartiles = _job(cleaning.quartiles)
+approx_quartiles = _job(cleaning.approx_quartiles)
+clip_load_seconds = _job(cleaning.clip_load_seconds)
+fill_zero = _job(cleaning.fill_zero)
+distinct_locations = _job(cleaning.distinct_locations)
+pass_count_distribution = _job(cleaning.pass_count_distribution)
+table_summary = _job(cleaning.table_summary)
+truck_ready_times = _job(timing.truck_ready_times)
+shovel_cycle_extract = _job(timing.shovel_cycle_extract)
+loader_productivity = _job(timing.loader_productivity)
+truck_state_at_load = _job(timing.truck_state_at_load)
+one_hot_fit = _job(features.one_hot_fit)
+one_hot_apply = _job(features.one_hot_apply)
+min_max_scale = _job(features.min_max_scale)
+screen_features = _job(features.screen_features)
+assemble_features = _job(features.assemble_features)
+split_random = _job(features.split_random)
+split_ordered = _job(features.split_ordered)
+feature_ranges = _job(reports.feature_ranges)
+rank_by_stddev = _job(reports.rank_by_stddev)
+correlation_matrix = _job(reports.correlation_matrix)
+dig_point_counts = _job(reports.dig_point_counts)
+regression_metrics = _job(reports.regression_metrics)
+tonnage_impact = _job(reports.tonnage_impact)
+tonnage_totals = _job(reports.tonnage_totals)
+actual_vs_predicted_counts = _job(reports.actual_vs_predicted_counts)
+fit_linear = _job(modelling.fit_linear)
+fit_tree = _job(modelling.fit_tree)
+fit_forest = _job(modelling.fit_forest)
+fit_boosted = _job(modelling.fit_boosted)
+tree_importance = _job(modelling.tree_importance)
+ols_summary = _job(modelling.ols_summary)
+score_batch = _job(modelling.score_batch)
+validate_saved_model = _job(modelling.validate_saved_model)
+grid_search = _job(modelling.grid_search)
+fit_linear_svr = _job(modelling.fit_linear_svr)
+fit_mlp = _job(modelling.fit_mlp)
+fit_lstm = _job(modelling.fit_lstm)
+mlp_grid_search = _job(modelling.mlp_grid_search)
+gradient_importance = _job(modelling.gradient_importance)
+learning_curve = _job(modelling.learning_curve)
+score_exported_network = _job(modelling.score_exported_network)
+compare_models = _job(modelling.compare_models)
+haul_cycle_extract = _job(extract.haul_cycle_extract)
+prepare_cycles_text = _job(profiles.prepare_cycles_text)
+prepare_cycles_typed = _job(profiles.prepare_cycles_typed)
+prepare_cycles_clipped = _job(profiles.prepare_cycles_clipped)
+build_feature_table = _job(profiles.build_feature_table)
+publish_layers = _job(profiles.publish_layers)
+cycle_site_lookup = _job(lookups.cycle_site_lookup)
+cycle_route_nodes = _job(lookups.cycle_route_nodes)
+cycle_dry_tonnes = _job(lookups.cycle_dry_tonnes)
+shift_cycles = _job(lookups.shift_cycles)
+payload_efficiency = _job(lookups.payload_efficiency)
+elevation_change = _job(lookups.elevation_change)
+route_profile = _job(lookups.route_profile)
+fuel_usage = _job(lookups.fuel_usage)
+estimate_passes = _job(lookups.estimate_passes)
+repair_pass_count = _job(lookups.repair_pass_count)
+convert_units = _job(lookups.convert_units)
+round_block_tonnage = _job(lookups.round_block_tonnage)
+block_origin = _job(lookups.block_origin)
+exclude_origins = _job(lookups.exclude_origins)
+exclude_origins_report = _job(lookups.exclude_origins_report)
+reconcile_loader_state = _job(lookups.reconcile_loader_state)
+state_names = _job(lookups.state_names)
+unit_latest_state = _job(lookups.unit_latest_state)
+stream_encode_scale = streams.stream_encode_scale
+stream_score_cycles = streams.stream_score_cycles
+
+dump_site_congestion = _job(operations.dump_site_congestion)
+material_movement = _job(operations.material_movement)
+preview_cycles = _job(operations.preview_cycles)
+quarantine_cycles = _job(operations.quarantine_cycles)
+refresh_cycle_table = _job(operations.refresh_cycle_table)
+shift_production = _job(operations.shift_production)
+sort_cycles = _job(operations.sort_cycles)
+top_pass_errors = _job(operations.top_pass_errors)
+unit_time_usage = _job(operations.unit_time_usage)
+backtest_pass_model = _job(modelling.backtest_pass_model)

@@ -85,11 +85,11 @@ def split_random(df: DataFrame, key: str, weights: Sequence[tuple[str, float]],
     return df.withColumn(out, expr)
 
 
-def split_ordered(df: DataFrame, order: Sequence[Column], bucket: Column,
+def split_ordered(df: DataFrame, order: Sequence[Column],
                   shares: Sequence[tuple[str, int]] = (("train", 75), ("validation", 15), ("test", 10)),
                   out: str = "split") -> DataFrame:
     """Unshuffled split by position in a global order (percent shares, floors of ``share * n``)."""
-    pos = global_positions(df, order, bucket, "position", "_n")
+    pos = global_positions(df, order, "position", "_n")
     expr = None
     cum = 0
     for i, (name, pct) in enumerate(shares):

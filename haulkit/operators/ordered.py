@@ -1,9 +1,9 @@
 """Operators over one global row order without a single-partition window.
 
 An unpartitioned window sends every row to one task.  These operators cut
-the order into buckets (ranges of a monotone bucket key), run the window
-inside each bucket in parallel, reduce each bucket to a one-row summary, scan
-the small summary table, and join the carried-in values back.
+the order into ranges, work inside each range in parallel, reduce it to a
+one-row summary, scan the small summary table, and join the carried-in values
+back.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulkit.session import stored
+
 _BUCKET = "_bucket"
 
 
@@ -50,51 +52,46 @@ def fill_forward(df: DataFrame, order: Sequence[str], bucket: Column,
             .drop(_BUCKET, *[f"_in_{c}" for c in columns], *[f"_c_{c}" for c in columns]))
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
-                     position_col: str = "position", total_col: str | None = "_n") -> DataFrame:
-    """Zero-based position of each row in a total ``order``, plus the row count.
+def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df`` written in ``order`` and cut into ranges that hold about equally many rows.
 
-    ``bucket`` must be non-decreasing in ``order``; any orderable type works
-    (a struct sorts field by field).  Rows are numbered inside their bucket,
-    bucket sizes are prefix-summed over the small bucket table, and the
-    offsets are joined back.
+    Adds ``_range``, which numbers the ranges in order, and ``_at``, the row's
+    place in its range from 0.  Spark samples the rows to place the cuts, so a
+    range stays small even if all rows fall on one day or belong to one group.
     """
-    b = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(_BUCKET).orderBy(*order)
-    numbered = b.withColumn("_rn", F.row_number().over(w))
-    sizes = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
-    scan = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding,
-                                                     Window.unboundedFollowing)
-    offsets = sizes.select(_BUCKET,
-                           F.coalesce(F.sum("_size").over(scan), F.lit(0)).alias("_offset"),
-                           F.sum("_size").over(everything).alias("_total"))
-    out = (numbered.join(offsets, _BUCKET, "left")
-           .withColumn(position_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")))
+    row = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row within it
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row)
+    return stored(placed, "ordered").select(
+        *df.columns, F.shiftright("_row", 33).alias("_range"), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)).alias("_at"))
+
+
+def global_positions(df: DataFrame, order: Sequence[str | Column], position_col: str = "position",
+                     total_col: str | None = "_n") -> DataFrame:
+    """Zero-based position of each row in a total ``order``, plus the row count."""
+    placed = in_ranges(df, order)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy()).alias("_total"))
+    # One row per range, and there are no more ranges than shuffle partitions.
+    out = placed.join(F.broadcast(offsets), "_range").withColumn(position_col, F.col("_offset") + F.col("_at"))
     if total_col:
-        out = out.withColumn(total_col, F.col("_total").cast("bigint"))
-    return out.drop(_BUCKET, "_rn", "_offset", "_total")
+        out = out.withColumn(total_col, F.col("_total"))
+    return out.drop("_range", "_at", "_offset", "_total")
 
 
-def previous_in_group(df: DataFrame, group: str, order: Sequence[str], bucket: Column,
-                      value: str, out_col: str) -> DataFrame:
+def previous_in_group(df: DataFrame, group: str, order: Sequence[str], value: str, out_col: str) -> DataFrame:
     """``value`` of the preceding row of the same group in ``order`` (null for the first).
 
-    Equivalent to ``lag(value) over (partition by group order by order)`` but
-    partitioned by ``(group, bucket)`` so that one hot group never lands in a
-    single task; the last row of earlier buckets is carried in from a
-    one-row-per-bucket summary.  Rows with a null group get null.
+    Equals ``lag(value) over (partition by group order by order)``, but a hot
+    group is spread over several ranges; each range's first row takes the last
+    value of the group's range before it.  Rows with a null group get null.
     """
-    b = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(group, _BUCKET).orderBy(*order)
-    inner = b.withColumn("_lag", F.lag(F.col(value)).over(w)) \
-        .withColumn("_first", F.row_number().over(w) == 1)
-    key = F.struct(*[F.col(o) for o in order])
-    summary = b.filter(F.col(group).isNotNull()).groupBy(group, _BUCKET).agg(
-        F.max_by(F.struct(F.col(value).alias("v")), key).alias("_last"))
-    earlier = Window.partitionBy(group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(group, _BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    out = inner.join(carry, [group, _BUCKET], "left")
-    prev = F.when(F.col(group).isNull(), F.lit(None)) \
-        .when(F.col("_first"), F.col("_carry.v")).otherwise(F.col("_lag"))
-    return out.withColumn(out_col, prev).drop(_BUCKET, "_lag", "_first", "_carry")
+    placed = in_ranges(df, [group, *order])
+    held = F.struct(F.col(value).alias("v"))  # tells a null value from a missing row
+    before = F.lag(held).over(Window.partitionBy(group, "_range").orderBy("_at"))
+    last = placed.filter(F.col(group).isNotNull()).groupBy(group, "_range").agg(F.max_by(held, "_at").alias("_last"))
+    carry = last.select(group, "_range", F.lag("_last").over(Window.partitionBy(group).orderBy("_range")).alias("_carry"))
+    out = placed.withColumn("_lag", before).join(carry, [group, "_range"], "left")
+    return (out.withColumn(out_col, F.when(F.col(group).isNotNull(), F.coalesce("_lag", "_carry")["v"]))
+            .drop("_range", "_at", "_lag", "_carry"))

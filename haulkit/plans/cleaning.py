@@ -271,3 +271,14 @@ def parse_pass_lists(text: DataFrame, column: str = "tonelaje_text") -> DataFram
     arr = P.parse_number_list(F.col(column))
     return text.select("id", P.count_elements(arr).cast("int").alias("passes"),
                        P.pass_tonnes(arr).alias("pass_tonnes"))
+
+
+def encode_flags(text: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Text flags as 1 or 0, whatever their case and padding; missing ones take the most frequent value.
+
+    A tie counts as false.  A column without any flag stays null.
+    """
+    plain = {c: P.parse_flag(F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))) for c in columns}
+    flags = text.withColumns(plain)
+    modes = prof.mode_values(flags, columns)
+    return flags.withColumns({c: F.coalesce(c, F.lit(modes[c])).cast("int") for c in columns})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from haulkit.operators import features as FE
 from haulkit.operators.profiling import pairwise_correlations
-from haulkit.operators.timeline import DAY_MICROS
 from haulkit.plans import core
 from haulkit.plans.loads import PASS_TRAINING_ROWS_SQL
 from haulkit.sources.tables import MineTables
@@ -102,17 +101,8 @@ def split_random(t: MineTables) -> DataFrame:
     return with_random_split(training_rows(t)).select("cycle_id", "split")
 
 
-def ordered_bucket():
-    """Monotone bucket for (load_start asc nulls last, cycle_id): a day, or an id range for nulls."""
-    ls = F.col("load_start")
-    return F.struct(ls.isNull().alias("n"),
-                    F.when(ls.isNotNull(), F.floor(F.unix_micros(ls) / F.lit(DAY_MICROS)))
-                    .otherwise(F.floor(F.col("cycle_id") / F.lit(1 << 16))).alias("b"))
-
-
 def with_ordered_split(rows: DataFrame) -> DataFrame:
-    return FE.split_ordered(rows, [F.col("load_start").asc_nulls_last(), F.col("cycle_id")],
-                            ordered_bucket())
+    return FE.split_ordered(rows, [F.col("load_start").asc_nulls_last(), F.col("cycle_id")])
 
 
 def split_ordered(t: MineTables) -> DataFrame:

@@ -103,14 +103,18 @@ LEFT JOIN dump_sites d ON d.id = c.id_descarga
 LEFT JOIN nodes dn ON dn.id = d.id_nodo AND coalesce(dn.loc_descarga, false)"""
 
 
-def cycle_dry_tonnes(t: MineTables) -> DataFrame:
-    """Dry tonnes per live cycle; a cycle without a (non-null) factor is rejected."""
-    cyc = core.live_cycles(t, ["id_factor", "tonelajevims"])
+def dry_tonnes_frame(t: MineTables, extra=()) -> DataFrame:
+    """Live cycles with a (non-null) tonnage factor, and the dry tonnes it gives."""
+    cyc = core.live_cycles(t, ["id_factor", "tonelajevims", *extra])
     factors = t.tonnage_factors.filter(F.col("factor").isNotNull()).select(
         F.col("id").alias("id_factor"), F.col("id_zona").alias("zone"), "factor")
-    return cyc.join(factors, "id_factor").select(
-        "cycle_id", F.col("zone").cast("bigint"), F.col("factor").cast("bigint"),
-        M.dry_tonnes("tonelajevims", "factor").alias("dry_tonnes"))
+    return cyc.join(factors, "id_factor").withColumn("dry_tonnes", M.dry_tonnes("tonelajevims", "factor"))
+
+
+def cycle_dry_tonnes(t: MineTables) -> DataFrame:
+    """Dry tonnes per live cycle; a cycle without a (non-null) factor is rejected."""
+    return dry_tonnes_frame(t).select("cycle_id", F.col("zone").cast("bigint"), F.col("factor").cast("bigint"),
+                                      "dry_tonnes")
 
 
 CYCLE_DRY_TONNES_SQL = with_ctes(LIVE_CYCLES) + """

@@ -1,8 +1,9 @@
 """Pass-count models: fitting, comparison, tuning, scoring and validation.
 
-Tree and linear models are MLlib estimators inside a ``Pipeline`` whose
+Linear models, trees and forests are MLlib estimators inside a ``Pipeline`` whose
 ``VectorAssembler`` stores the model's own feature order, so a saved model
-selects its inputs by name whatever other columns a table has.  Networks
+selects its inputs by name whatever other columns a table has.  Boosted
+trees come from ``haulkit.operators.boosting``.  Networks
 and the epsilon-insensitive linear model use the data-parallel trainer in
 ``haulkit.operators.neural``.
 """
@@ -10,23 +11,25 @@ and the epsilon-insensitive linear model use the data-parallel trainer in
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkit.functions.measures import round_to_long
+from haulkit.functions.timestamps import site_local_time
 from haulkit.operators import features as FE
 from haulkit.operators import neural as NN
+from haulkit.operators.boosting import Setting, boost
 from haulkit.operators.regression import centred_gram, ols_from_centred
 from haulkit.plans.features import (FEATURES, LINEAR_FEATURES, LOADER_COLUMNS, SPLIT_SEED,
                                     training_rows, with_loader_indicators, with_ordered_split,
                                     with_random_split)
-from haulkit.session import new_work_dir, shared_root
+from haulkit.session import new_work_dir, shared_root, stored
 from haulkit.sources.tables import MineTables
 
 SEED = 42
@@ -98,16 +101,20 @@ def fit_forest(t: MineTables) -> DataFrame:
     return _fit_and_test(t, FOREST_FEATURES, forest_estimator())
 
 
-def boosted_estimator(trees: int = 300, max_depth: int = 15, rate: float = 0.03,
-                      subsample: float = 0.7):
-    # MLlib's boosted trees have no L2 leaf penalty; the other settings map directly.
-    return GBTRegressor(featuresCol="features", labelCol="passes", maxIter=trees, maxDepth=max_depth,
-                        stepSize=rate, subsamplingRate=subsample, featureSubsetStrategy="all",
-                        seed=SEED)
+def boosting_rows(rows: DataFrame, fold="0") -> DataFrame:
+    """Training rows in the form that boosting takes; the whole table is one fold unless ``fold`` says otherwise."""
+    return _zero_filled(rows, BOOSTED_FEATURES).select(
+        F.col("cycle_id").alias("key"), F.expr(fold).cast("int").alias("fold"), F.col("passes").alias("label"),
+        *[f"_in_{c}" for c in BOOSTED_FEATURES])
 
 
-def fit_boosted(t: MineTables) -> DataFrame:
-    return _fit_and_test(t, BOOSTED_FEATURES, boosted_estimator())
+BOOSTED_INPUTS = [f"_in_{c}" for c in BOOSTED_FEATURES]
+
+
+def fit_boosted(t: MineTables, trees: int = 300) -> DataFrame:
+    rows = stored(model_rows(t), "model-rows")
+    (model,), _ = boost(boosting_rows(rows.filter("split = 'train'")), BOOSTED_INPUTS, [Setting()], trees=trees, seed=SEED)
+    return _predictions(model.predict(_zero_filled(rows.filter("split = 'test'"), BOOSTED_FEATURES)))
 
 
 def tree_importance(t: MineTables, top_k: int = 40) -> DataFrame:
@@ -184,51 +191,52 @@ GRID_RATE = 0.01
 GRID_L2 = (1.5, 2.0)
 
 
-def grid_search(t: MineTables, parallelism: int = 6) -> DataFrame:
+def grid_search(t: MineTables, trees=GRID_TREES, depths=GRID_DEPTHS) -> DataFrame:
     """2-fold cross-validated R squared for 18 boosted-tree settings; the best is refitted and saved.
 
-    Boosting adds trees one at a time and nothing depends on the total tree
-    count, so a 300-tree fit holds the 100- and 200-tree fits as prefixes:
-    one fit per depth and fold is scored at every tree count with
-    ``evaluateEachIteration`` (mean squared error after each tree on the
-    held-out fold, turned into R squared).  The fits run concurrently.
-
-    MLlib's boosted trees have no L2 leaf penalty, so settings that differ
-    only in it describe the same model and get the same score; ties go to
-    the first setting in listed order.
+    Boosting adds trees one at a time and no tree depends on how many follow,
+    so the longest fit of each depth, penalty and fold is also scored at the
+    smaller numbers of trees.  All fits grow together, a tree each per round.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    rows = with_random_split(with_loader_indicators(training_rows(t)), 0.1, SPLIT_SEED)
-    train = _zero_filled(rows.filter(F.col("split") == "train"), BOOSTED_FEATURES) \
-        .withColumn("fold", (FE.hash_fraction("cycle_id", SPLIT_SEED + 1) % 2).cast("int"))
-    assembler = VectorAssembler(inputCols=[f"_in_{c}" for c in BOOSTED_FEATURES], outputCol="features")
-    shared_root(t.spark)
-    data = assembler.transform(train).select("features", "passes", "fold").checkpoint(eager=True)
-    max_trees = max(GRID_TREES)
-
-    def score(depth: int, fold: int) -> list[float]:
-        fit_on = data.filter(F.col("fold") != fold)
-        held = data.filter(F.col("fold") == fold)
-        model = boosted_estimator(trees=max_trees, max_depth=depth, rate=GRID_RATE).fit(fit_on)
-        mse = model.evaluateEachIteration(held, "squared")
-        st = held.agg(F.count(F.lit(1)).alias("n"), F.var_pop("passes").alias("v")).first()
-        return [1.0 - m / st["v"] if st["v"] else float("nan") for m in mse]
-
-    jobs = [(d, f) for d in GRID_DEPTHS for f in (0, 1)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        curves = dict(zip(jobs, pool.map(lambda j: score(*j), jobs)))
-    listed = [(n, d, l2) for n in GRID_TREES for d in GRID_DEPTHS for l2 in GRID_L2]
-    means = [float(np.mean([curves[(d, f)][n - 1] for f in (0, 1)])) for n, d, _ in listed]
+    rows = with_random_split(with_loader_indicators(training_rows(t)), 0.1, SPLIT_SEED).filter("split = 'train'")
+    train = stored(rows.withColumn("fold", FE.hash_fraction("cycle_id", SPLIT_SEED + 1) % 2), "model-rows")
+    fits = [Setting(depth, l2, fold) for depth in depths for l2 in GRID_L2 for fold in (0, 1)]
+    _, scores = boost(boosting_rows(train, "fold"), BOOSTED_INPUTS, fits, trees=max(trees), rate=GRID_RATE,
+                      seed=SEED, score_after=trees)
+    listed = [(n, d, l2) for n in trees for d in depths for l2 in GRID_L2]
+    means = [float(np.mean([score for fit, score in zip(fits, scores[n], strict=True) if fit[:2] == (d, l2)]))
+             for n, d, l2 in listed]
     best = max(range(len(listed)), key=lambda i: (means[i], -i))
-    n, d, _ = listed[best]
-    final = _pipeline(BOOSTED_FEATURES, boosted_estimator(trees=n, max_depth=d, rate=GRID_RATE)).fit(train)
-    final.write().overwrite().save(f"{new_work_dir(t.spark, 'models')}/boosted_best")
+    n, depth, l2 = listed[best]
+    (final,), _ = boost(boosting_rows(train), BOOSTED_INPUTS, [Setting(depth, l2)], trees=n, rate=GRID_RATE, seed=SEED)
+    final.save(t.spark, f"{new_work_dir(t.spark, 'models')}/boosted_best")
     out = [(n, d, GRID_RATE, l2, means[i], i == best) for i, (n, d, l2) in enumerate(listed)]
     return t.spark.createDataFrame(out, "trees int, max_depth int, learning_rate double, "
                                         "l2_penalty double, mean_r2 double, best boolean")
 
 
+def backtest_pass_model(t: MineTables) -> DataFrame:
+    """Errors of the linear model on each month's loads, fitted anew on all earlier months."""
+    month = F.trunc(site_local_time("load_start").cast("date"), "month")
+    rows = stored(_zero_filled(with_loader_indicators(training_rows(t)), LINEAR_FEATURES)
+                  .filter("load_start is not null").withColumn("month", month), "model-rows")
+    months = rows.groupBy("month").agg(F.count("*").alias("n"), F.sum("passes").alias("total")).orderBy("month").collect()
+    parts, seen, total = [], 0, 0
+    for m in months:  # as many as the table spans
+        if seen:
+            model = _pipeline(LINEAR_FEATURES, linear_estimator()).fit(rows.filter(F.col("month") < m.month))
+            parts.append(model.transform(rows.filter(F.col("month") == m.month)).select(
+                "month", F.lit(seen).cast("long").alias("train_rows"), (F.col("prediction") - F.col("passes")).alias("error"),
+                (F.lit(total / seen) - F.col("passes")).alias("baseline")))
+        seen, total = seen + m.n, total + m.total
+    if not parts:
+        return t.spark.createDataFrame([], "month date, train_rows long, test_rows long, rmse double, mae double, "
+                                           "baseline_rmse double")
+    return reduce(DataFrame.unionByName, parts).groupBy("month", "train_rows").agg(
+        F.count("*").alias("test_rows"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+        F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("baseline") ** 2)).alias("baseline_rmse"))
+
+
 # ---------------------------------------------------------------------------
 # Networks and the linear support-vector regressor.
 
@@ -401,7 +409,7 @@ def score_exported_network(t: MineTables) -> DataFrame:
                          "in_spark").withColumn("rounded", round_to_long("prediction"))
 
 
-COMPARED_MODELS = ("linear", "tree", "forest", "linear_svr", "mlp", "lstm")
+COMPARED_MODELS = ("linear", "tree", "forest", "boosted", "linear_svr", "mlp", "lstm")
 
 
 def compare_models(t: MineTables) -> DataFrame:
@@ -423,6 +431,9 @@ def compare_models(t: MineTables) -> DataFrame:
         z = _zero_filled(rows, cols)
         model = _pipeline(cols, est).fit(z.filter(F.col("split") == "train"))
         scored.append(model.transform(z).select("cycle_id", "prediction", F.lit(name).alias("model")))
+    (boosted,), _ = boost(boosting_rows(rows.filter("split = 'train'")), BOOSTED_INPUTS, [Setting()], seed=SEED)
+    scored.append(boosted.predict(_zero_filled(rows, BOOSTED_FEATURES))
+                  .select("cycle_id", "prediction", F.lit("boosted").alias("model")))
     nets = {"linear_svr": (SVR_FEATURES, NN.ModelSpec(name="svr", kind="linear_svr", n_inputs=len(SVR_FEATURES),
                                                       epochs=100, batch_size=32, learning_rate=0.01, seed=SEED)),
             "mlp": (MLP_FEATURES, mlp_spec()),

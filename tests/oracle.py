@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -46,6 +47,8 @@ def _same(a, b) -> bool:
         return _missing(a) and _missing(b)
     if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if type(a) is date or type(b) is date:  # DuckDB gives dates as timestamps
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (list, np.ndarray)) or isinstance(b, (list, np.ndarray)):
         la, lb = list(a), list(b)
         return len(la) == len(lb) and all(_same(x, y) for x, y in zip(la, lb))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from haulkit import jobs
 from haulkit.operators import neural as NN
+from haulkit.operators.boosting import BoostedTrees, Setting, boost
 from haulkit.plans import features as FT
 from haulkit.plans import modelling as MO
 from haulkit.sources.tables import MineTables
@@ -39,17 +40,40 @@ def test_same_seed_same_predictions(spark, sf001):
     assert np.allclose(a["prediction"], b["prediction"], rtol=0, atol=1e-12)
 
 
-def test_boosted_estimator_learns(spark, sf001):
-    t = MineTables(spark, sf001)
-    rows = MO._zero_filled(MO.model_rows(t), MO.BOOSTED_FEATURES)
-    # A small ensemble exercises the same pipeline as the full-size job.
-    model = MO._pipeline(MO.BOOSTED_FEATURES, MO.boosted_estimator(trees=20, max_depth=5, rate=0.1)) \
-        .fit(rows.filter(F.col("split") == "train"))
-    preds = MO._predictions(model.transform(rows.filter(F.col("split") == "test")))
+def test_boosted_trees_learn(spark, sf001):
+    preds = jobs.fit_boosted(spark, sf001)
     rmse, base, _ = _mean_rmse(spark, sf001, preds)
     assert rmse <= base
 
 
+def _boosted(rows, **how):
+    settings = [Setting(max_depth=5, l2=0.5, held_out=1), Setting(max_depth=5, l2=20.0, held_out=1)]
+    return boost(rows, ["a", "b"], settings, trees=4, rate=0.3, score_after=(2, 4), **how)
+
+
+def test_boosted_trees_do_not_depend_on_partitions_or_on_where_nodes_are_cut(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    rows = [(i, i % 2, float(a * b + (a > 1)), float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(600, 2)))]
+    rows = spark.createDataFrame(rows, "key long, fold int, label double, a double, b double")
+    models, scores = _boosted(rows.repartition(1))
+    assert scores[4][0] > scores[2][0] > 0.2
+    one, other = (m.predict(rows).orderBy("key").toPandas()["prediction"] for m in models)
+    assert not np.allclose(one, other)  # the penalty matters
+    again, _ = _boosted(rows.repartition(5), rows_per_task=40)
+    assert np.array_equal(one, again[0].predict(rows).orderBy("key").toPandas()["prediction"])
+    models[0].save(spark, str(tmp_path / "model"))
+    loaded = BoostedTrees.load(spark, str(tmp_path / "model"))
+    assert np.array_equal(one, loaded.predict(rows).orderBy("key").toPandas()["prediction"])
+
+
+def test_grid_search_laws(spark, sf001):
+    rows = MO.grid_search(MineTables(spark, sf001), trees=(2, 4), depths=(2, 3)).collect()
+    assert len(rows) == 8 and sum(r.best for r in rows) == 1
+    best = max(rows, key=lambda r: r.mean_r2)
+    assert best.best and best.mean_r2 <= 1
+    assert len({r.mean_r2 for r in rows}) == 8  # every setting gives another model
+
+
 def test_ols_matches_least_squares(spark, sf001):
     got = {r.term: r for r in jobs.ols_summary(spark, sf001).collect()}
     rows = FT.training_rows(MineTables(spark, sf001)).dropna(subset=[*FT.FEATURES, "passes"]).toPandas()

@@ -1,8 +1,10 @@
 import datetime as dt
+from contextlib import contextmanager
 
 import pytest
 
 from haulkit import jobs
+from haulkit.operators.ordered import global_positions, in_ranges, previous_in_group
 from haulkit.operators.timeline import state_at_points
 from haulkit.plans import timing as T
 from tests.oracle import check_against_sql
@@ -20,6 +22,35 @@ def test_matches_reference_sql(spark, sf001, name, sql, key):
     check_against_sql(getattr(jobs, name)(spark, sf001), sql, sf001, key)
 
 
+@contextmanager
+def cut_into(spark, ranges):
+    """Sorted rows are cut into this many ranges."""
+    settings = {"spark.sql.shuffle.partitions": str(ranges), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("ranges", [1, 13])
+def test_loads_of_one_loader_on_one_day_are_spread(spark, ranges):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(1 if i % 10 else None, i, None if i % 7 == 0 else i, start + dt.timedelta(seconds=i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, i int, v int, t timestamp").repartition(3)
+    with cut_into(spark, ranges):
+        got = {r.i: r.p for r in previous_in_group(df, "g", ["t", "i"], "v", "p").collect()}
+        held = in_ranges(df, ["g", "t", "i"]).groupBy("_range").count().agg({"count": "max"}).first()[0]
+        order = {r.i: r.position for r in global_positions(df, ["t", "i"]).collect()}
+    want, last = {}, None
+    for g, i, v, _ in rows:
+        want[i] = last if g else None
+        last = v if g else last
+    assert got == want and order == {i: i for i in range(2000)}
+    assert held <= 2 * 2000 / ranges
+
+
 def test_ready_seconds_edge_case(spark):
     base = dt.datetime(2024, 1, 1)
     states = spark.createDataFrame(
@@ -29,10 +60,9 @@ def test_ready_seconds_edge_case(spark):
     pts = spark.createDataFrame([(7, base + dt.timedelta(seconds=30), 0),
                                  (7, base + dt.timedelta(seconds=120), 1)],
                                 "unit long, t timestamp, point_id int")
-    # Tiny buckets force the carry-over path across buckets.
-    for width in (10_000_000, 86_400_000_000):
-        r = {row.point_id: row.flag_micros for row in
-             state_at_points(states, pts, bucket_micros=width).collect()}
+    for ranges in (1, 5):  # several ranges force values to be carried across them
+        with cut_into(spark, ranges):
+            r = {row.point_id: row.flag_micros for row in state_at_points(states, pts).collect()}
         assert (r[1] - r[0]) / 1e6 == 60.0
 
 
@@ -79,8 +109,9 @@ def test_state_timeline_against_brute_force(spark, partitions):
     s_df = spark.createDataFrame(states, "unit long, t timestamp, state_id long, flag boolean") \
         .repartition(partitions)
     p_df = spark.createDataFrame(points, "point_id long, unit long, t timestamp").repartition(partitions)
-    got = {r.point_id: (r.in_force_id, None if r.flag_micros is None else r.flag_micros / 1e6)
-           for r in state_at_points(s_df, p_df, bucket_micros=6 * 3_600_000_000).collect()}
+    with cut_into(spark, 3 * partitions):
+        got = {r.point_id: (r.in_force_id, None if r.flag_micros is None else r.flag_micros / 1e6)
+               for r in state_at_points(s_df, p_df).collect()}
     want = _brute_force(states, points)
     assert got.keys() == want.keys()
     for pid, (sid_w, secs_w) in want.items():
