@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkit.operators import features as FE
+from haulkit.operators.profiling import column_ranges
 from haulkit.plans import core
 from haulkit.plans.features import FEATURES, LOADER_CATEGORIES, with_loader_indicators
 from haulkit.plans.modelling import save_linear_model, score_with_saved
@@ -44,10 +45,19 @@ def cycle_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int =
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def _file(spark: SparkSession, path: str):
+    """The path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _file(spark, path)
+    return fs.exists(p)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _file(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -65,8 +75,16 @@ def run_to_completion(df: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def encode_scale_stream(spark: SparkSession, tables_dir: str, output: str, checkpoint: str) -> None:
-    """Stream cycles into indicator-encoded, min-max scaled modelling rows."""
-    bounds = FE.fit_min_max(core.pass_training_rows_frame(MineTables(spark, tables_dir)), FEATURES)
+    """Stream cycles into indicator-encoded, min-max scaled modelling rows.
+
+    The first start writes the scaling bounds beside the checkpoint; later
+    ones reuse them, so all output is on one scale.
+    """
+    fitted = f"{checkpoint}-bounds"
+    if not _exists(spark, f"{fitted}/_SUCCESS"):
+        column_ranges(core.pass_training_rows_frame(MineTables(spark, tables_dir)), FEATURES) \
+            .write.mode("append").parquet(fitted)
+    bounds = {r.column_name: (r.min_value, r.max_value) for r in spark.read.parquet(fitted).collect()}
     rows = core.pass_training_rows_frame(_streamed_tables(spark, tables_dir))
     encoded = rows.select(
         "cycle_id",

@@ -64,6 +64,7 @@ def test_profile_clipped_keeps_rows_and_clips(spark, sf001, wide):
 def test_feature_table(spark, sf001):
     df = jobs.build_feature_table(spark, sf001)
     assert tuple(df.columns) == PR.FEATURE_TABLE_COLUMNS and len(df.columns) == 32
+    assert all(df.agg(*[F.count(c) for c in df.columns]).first())
     vals = [r.block_tonnes for r in df.select("block_tonnes").dropna().limit(200).collect()]
     assert all(math.isclose(v * 10, round(v * 10), abs_tol=1e-6) for v in vals)
 

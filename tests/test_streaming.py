@@ -1,5 +1,7 @@
+import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from haulkit import jobs
 from haulkit.plans import features as FT
@@ -32,3 +34,19 @@ def test_stream_scores_equal_batch(spark, sf001):
     got = jobs.stream_score_cycles(spark, sf001).toPandas()
     want = jobs.score_batch(spark, sf001).toPandas()
     assert_frames_match(got, want, ["cycle_id"])
+
+
+def test_restarted_stream_keeps_its_scale(spark, sf001, tmp_path):
+    """Later cycles take ten hours longer to load: made up for the test."""
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in os.listdir(sf001):
+        if name != "haul_cycles.parquet":
+            os.symlink(os.path.join(sf001, name), tables / name)
+    cycles = spark.read.parquet(f"{sf001}/haul_cycles.parquet")
+    slow = F.col("tiem_acarreo") + F.expr("interval 10 hours")
+    for part in (cycles.filter("id % 2 = 0"), cycles.filter("id % 2 = 1").withColumn("tiem_acarreo", slow)):
+        part.coalesce(1).write.mode("append").parquet(str(tables / "haul_cycles.parquet"))
+        S.encode_scale_stream(spark, str(tables), str(tmp_path / "rows"), str(tmp_path / "checkpoint"))
+    longest = spark.read.parquet(str(tmp_path / "rows")).groupBy(F.col("cycle_id") % 2).agg(F.max("load_seconds"))
+    assert sorted(r[1] > 1 for r in longest.collect()) == [False, True]
