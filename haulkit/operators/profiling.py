@@ -7,7 +7,9 @@ leaves the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,111 +57,120 @@ def mode_values(df: DataFrame, cols: Sequence[str]) -> dict:
     return {c: column_mode(df, c).first()[c] for c in cols}
 
 
-# Upper bound on the values ranked in one task when selecting an order
-# statistic, and on the quantile sketch's accuracy parameter.
-MAX_BRACKET_VALUES = 1_600_000
-MAX_SKETCH_ACCURACY = 50_000_000
+#: Rows whose distinct values may be ranked in one task.
+MAX_RANKED_ROWS = 1_600_000
+
+
+class Span(NamedTuple):
+    """Where an order statistic lies: between two values, both excluded, None being open."""
+
+    column: str
+    rank: int  # among the span's rows, from 0
+    rows: int
+    low: float | None = None
+    high: float | None = None
+
+    def value(self) -> Column:
+        """The column's value where it lies in the span, else null."""
+        v = F.col(self.column)
+        inside = v.isNotNull()
+        if self.low is not None:
+            inside &= v > self.low
+        if self.high is not None:
+            inside &= v < self.high
+        return F.when(inside, v)
+
+
+def _narrowed(values: DataFrame, spans: dict, accuracy: int) -> tuple[dict, dict]:
+    """Each span cut at two values around its rank: (found values, smaller spans)."""
+    shares = []
+    for s in spans.values():
+        margin = 2.0 * s.rows / accuracy + 1
+        shares.append([min(1.0, max(0.0, (s.rank + side) / s.rows)) for side in (-margin, margin)])
+    cuts = values.agg(*[F.percentile_approx(s.value(), p, accuracy).alias(f"c{i}")
+                        for i, (s, p) in enumerate(zip(spans.values(), shares))]).first()
+    counts = []
+    for i, s in enumerate(spans.values()):
+        v, (a, b) = s.value(), cuts[i]
+        counts += [F.count_if(c).alias(f"n{i}_{j}") for j, c in enumerate((v < a, v == a, (v > a) & (v < b), v == b))]
+    sizes = values.agg(*counts).first()
+    found, smaller = {}, {}
+    for i, (name, s) in enumerate(spans.items()):
+        a, b = cuts[i]
+        below, at_a, between, at_b = sizes[4 * i:4 * i + 4]
+        if a == b:
+            at_b = 0  # the same rows as at ``a``
+        rank = s.rank
+        for rows, outcome in ((below, (s.low, a)), (at_a, a), (between, (a, b)), (at_b, b),
+                              (s.rows - below - at_a - between - at_b, (b, s.high))):
+            if rank < rows:
+                if isinstance(outcome, tuple):
+                    smaller[name] = Span(s.column, rank, rows, *outcome)
+                else:
+                    found[name] = outcome
+                break
+            rank -= rows
+    return found, smaller
+
+
+def order_statistics(values: DataFrame, spans: dict, accuracy: int = 10_000, max_ranked: int = MAX_RANKED_ROWS) -> dict:
+    """Exact order statistics of columns without sorting the table.
+
+    ``spans`` names each one wanted by its column and rank.  While a span holds
+    more than ``max_ranked`` rows, a quantile sketch cuts it at two values
+    around the rank, and one count per part tells which part holds it.  Cut
+    values leave the span, so it always shrinks, also when one value fills most
+    of the table.  The distinct values of the small spans are then ranked, one
+    task for each.
+    """
+    found: dict = {}
+    while wide := {name: s for name, s in spans.items() if s.rows > max_ranked}:
+        hit, smaller = _narrowed(values, wide, accuracy)
+        found |= hit
+        spans = {name: s for name, s in spans.items() if name not in wide} | smaller
+    if not spans:
+        return found
+    names = list(spans)
+    candidates = F.array(*[F.struct(F.lit(i).alias("target"), F.lit(s.rank).cast("long").alias("want"),
+                                    s.value().alias("value")) for i, s in enumerate(spans.values())])
+    counted = (values.select(F.explode(candidates).alias("s")).select("s.*").filter("value is not null")
+               .groupBy("target", "want", "value").count())
+    w = Window.partitionBy("target").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hits = (counted.withColumn("upto", F.sum("count").over(w))
+            .filter("upto - count <= want and want < upto").select("target", "value").collect())
+    return found | {names[h["target"]]: h["value"] for h in hits}
 
 
-def order_statistics(values: DataFrame, col: str, ranks_by_target: dict, accuracy: int = 100_000,
-                     n: int | None = None) -> dict:
-    """Exact order statistics (0-based ranks) of a column without sorting the table.
+def exact_quantiles(values: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10_000,
+                    max_ranked: int = MAX_RANKED_ROWS) -> dict[str, tuple[int, dict]]:
+    """Count and quantiles of each column, interpolated linearly at position ``p (n - 1)``.
 
-    A mergeable quantile sketch brackets each wanted rank to within a few
-    ``n / accuracy`` ranks; one pass counts the values below each bracket
-    and groups the values inside it (ties collapse, so a value that fills a
-    third of the table is one row); a window over those few distinct values
-    per bracket finds the exact value.  Memory per task stays bounded by the
-    sketch and the bracket size, whatever the table size or skew.
+    Nulls take no part.  All columns share every pass over ``values``.
     """
-    v = F.col(col)
-    if n is None:
-        n = values.count()
-    if n == 0:
-        return {k: None for k in ranks_by_target}
-    # The bracket holds about 8 n / accuracy values and is ranked in one task
-    # per target, so the sketch gets finer as the table grows.
-    accuracy = int(min(max(accuracy, n // MAX_BRACKET_VALUES * 8), MAX_SKETCH_ACCURACY))
-    margin = 4.0 / accuracy + 2.0 / n
-    probs = []
-    for r in ranks_by_target.values():
-        p = (r + 0.5) / n
-        probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    sketch = values.agg(F.percentile_approx(v, probs, accuracy).alias("q")).first()["q"]
-    brackets = {}
-    for i, (name, r) in enumerate(ranks_by_target.items()):
-        lo, hi = sketch[2 * i], sketch[2 * i + 1]
-        if probs[2 * i] == 0.0:
-            lo = None
-        if probs[2 * i + 1] == 1.0:
-            hi = None
-        brackets[name] = (r, lo, hi)
-    below = values.agg(*[
-        (F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"b{i}")
-        for i, (_, lo, _) in enumerate(brackets.values())]).first()
-    parts = []
-    for i, (name, (r, lo, hi)) in enumerate(brackets.items()):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (v >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (v <= F.lit(hi))
-        parts.append(values.filter(cond).groupBy(v.alias("value")).count()
-                     .withColumn("target", F.lit(i)).withColumn("want", F.lit(r - below[f"b{i}"])))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    w = Window.partitionBy("target").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hits = (cand.withColumn("upto", F.sum("count").over(w))
-            .filter((F.col("upto") - F.col("count") <= F.col("want")) & (F.col("want") < F.col("upto")))
-            .select("target", "value").collect())
-    found = {h["target"]: h["value"] for h in hits}
-    names = list(brackets)
-    missing = [names[i] for i in range(len(names)) if i not in found]
-    if missing:
-        # The sketch missed (only possible for tiny tables): rank every value of the column.
-        full = values.groupBy(v.alias("value")).count()
-        w2 = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = full.withColumn("upto", F.sum("count").over(w2)).collect()
-        for i, name in enumerate(names):
-            if i in found:
-                continue
-            r = brackets[name][0]
-            for row in ranked:
-                if row["upto"] - row["count"] <= r < row["upto"]:
-                    found[i] = row["value"]
-                    break
-    return {names[i]: found.get(i) for i in range(len(names))}
-
-
-def exact_quantiles(values: DataFrame, col: str, probs, accuracy: int = 100_000) -> tuple[int, dict]:
-    """Quantiles with linear interpolation between order statistics (position ``p (n - 1)``)."""
-    n = values.count()
-    if n == 0:
-        return 0, {p: None for p in probs}
-    ranks = {}
-    for p in probs:
-        pos = p * (n - 1)
-        k = int(pos // 1)
-        ranks[(p, 0)] = k
-        ranks[(p, 1)] = min(k + 1, n - 1)
-    stats = order_statistics(values, col, ranks, accuracy, n)
-    out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        k = int(pos // 1)
-        frac = pos - k
-        lo, hi = stats[(p, 0)], stats[(p, 1)]
-        out[p] = lo + (hi - lo) * frac if frac else lo
-    return n, out
+    counts = values.agg(*[F.count(c).alias(c) for c in columns]).first()
+    spans = {(c, k): Span(c, k, counts[c]) for c in columns if counts[c] for p in probs
+             for k in {math.floor(p * (counts[c] - 1)), math.ceil(p * (counts[c] - 1))}}
+    stats = order_statistics(values, spans, accuracy, max_ranked)
+
+    def quantile(c: str, p: float) -> float | None:
+        if not counts[c]:
+            return None
+        at = p * (counts[c] - 1)
+        low, high = stats[c, math.floor(at)], stats[c, math.ceil(at)]
+        return low + (high - low) * (at - math.floor(at)) if high != low else low
+
+    return {c: (counts[c], {p: quantile(c, p) for p in probs}) for c in columns}
+
+
+def _measured(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """The measures as doubles; NaN is no measurement and becomes null."""
+    return df.select(*[F.nanvl(x.cast("double"), F.lit(None).cast("double")).alias(name) for name, x in measures.items()])
 
 
 def exact_quartiles(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """Exact Q1, Q3 (linear interpolation between order statistics), IQR and n per measure."""
     rows = []
-    for name, expr in measures.items():
-        vals = df.select(expr.cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-        n, q = exact_quantiles(vals, "v", (0.25, 0.75))
+    for name, (n, q) in exact_quantiles(_measured(df, measures), list(measures), (0.25, 0.75)).items():
         q1, q3 = q[0.25], q[0.75]
         rows.append((name, n, q1, q3, None if q1 is None else q3 - q1))
     return df.sparkSession.createDataFrame(rows, "measure string, n bigint, q1 double, q3 double, iqr double")
@@ -170,20 +181,14 @@ def approx_quartiles(df: DataFrame, measures: dict[str, Column], accuracy: int =
 
     Each task builds a sketch of bounded size and the sketches merge, so this
     scales to any table size; the returned quartiles are values present in
-    the data.  ``n`` is exact.
+    the data.  ``n`` is exact.  One pass serves all measures.
     """
-    rows = []
-    for name, expr in measures.items():
-        v = df.select(expr.cast("double").alias("v")).filter(F.col("v").isNotNull())
-        rows.append(v.agg(
-            F.lit(name).alias("measure"), F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(F.col("v"), [0.25, 0.75], accuracy).alias("_q")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("measure", F.col("n").cast("bigint"),
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
-                      (F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
+    one = _measured(df, measures).agg(*[
+        F.struct(F.lit(name).alias("measure"), F.count(name).alias("n"),
+                 F.percentile_approx(name, [0.25, 0.75], accuracy).alias("q")).alias(name) for name in measures])
+    return one.select(F.explode(F.array(*measures)).alias("s")).select(
+        "s.measure", "s.n", F.col("s.q")[0].alias("q1"), F.col("s.q")[1].alias("q3"),
+        (F.col("s.q")[1] - F.col("s.q")[0]).alias("iqr"))
 
 
 def iqr_fences(q1: float | None, q3: float | None, k: float = 1.5) -> tuple[float | None, float | None]:
@@ -264,7 +269,6 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]):
 
 def correlation_rows(cols: Sequence[str], n, sx, sxx, sxy) -> list[tuple]:
     """(x, y, n, corr) for every ordered pair from pairwise moments; null when undefined."""
-    import math
     out = []
     k = len(cols)
     for i in range(k):

@@ -88,16 +88,29 @@ def test_clip_edge_case(spark):
     assert got == [1.0, 2.0, 3.0, 9.0, None]
 
 
-@pytest.mark.parametrize("accuracy", [20, 100_000])
-def test_exact_quantiles_against_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,max_ranked", [(20, 50), (1000, 5), (10_000, 1_600_000)])
+def test_exact_quantiles_against_numpy(spark, accuracy, max_ranked):
     import numpy as np
     from haulkit.operators.profiling import exact_quantiles
     rng = np.random.default_rng(7)
     # A third of the values repeat one hot value; the rest are spread out.
     vals = np.concatenate([np.full(3000, 42.0), rng.normal(40, 15, 6000).round(2)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(5)
+    df = spark.createDataFrame([(float(v), float(-v) if v > 0 else None, None) for v in vals],
+                               "v double, w double, nothing double").repartition(5)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    n, q = exact_quantiles(df, "v", probs, accuracy=accuracy)
-    assert n == len(vals)
-    for p in probs:
-        assert abs(q[p] - np.percentile(vals, p * 100)) < 1e-9
+    got = exact_quantiles(df, ["v", "w", "nothing"], probs, accuracy=accuracy, max_ranked=max_ranked)
+    assert got["nothing"] == (0, dict.fromkeys(probs))
+    for name, expected in (("v", vals), ("w", -vals[vals > 0])):
+        n, q = got[name]
+        assert n == len(expected)
+        for p in probs:
+            assert abs(q[p] - np.percentile(expected, p * 100)) < 1e-9
+
+
+def test_quartiles_leave_out_nan(spark):
+    from haulkit.operators import profiling as prof
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (float("nan"),), (None,)], "v double")
+    exact = prof.exact_quartiles(df, {"v": F.col("v")}).first()
+    approx = prof.approx_quartiles(df, {"v": F.col("v")}).first()
+    assert (exact.n, exact.q1, exact.q3) == (3, 1.5, 2.5)
+    assert (approx.n, approx.q1, approx.q3) == (3, 1.0, 3.0)
