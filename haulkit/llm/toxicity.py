@@ -23,6 +23,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -50,7 +51,11 @@ LEAST_CONTEXTS = 8
 LEAST_WEIGHT = 3.0
 
 _WORD = re.compile(r"[^\W_]+")
-_MIXED = re.compile(r"[^\W_]*[0-9@$][\w@$]*")
+_SIGN = re.compile(r"[0-9@$]")
+_LETTER = re.compile(r"[^\W\d_]")
+#: Words with such signs; the look-behind spares a try from each letter of every word.
+_MIXED = re.compile(r"(?<![^\W_])[^\W_]*[0-9@$][\w@$]*")
+_ASCII_WORDS = {code: chr(code) if chr(code).isalnum() else " " for code in range(128)}
 
 
 class Lexicon(NamedTuple):
@@ -64,15 +69,23 @@ class Lexicon(NamedTuple):
 
 def fold(text: str | None) -> str:
     """The words of ``text`` in plain letters, with a space before and after each."""
-    text = unicodedata.normalize("NFKC", text or "").lower()
-    if not text.isascii():
-        text = text.translate(LOOK_ALIKES)
-    text = _MIXED.sub(lambda m: m[0].translate(WRITTEN_FOR) if re.search(r"[^\W\d_]", m[0]) else m[0], text)
-    return f" {' '.join(_WORD.findall(text))} ".replace("l", "i")  # 1 may stand for either
+    text = text or ""
+    if text.isascii():
+        text = text.lower()
+    else:
+        text = unicodedata.normalize("NFKC", text).lower().translate(LOOK_ALIKES)
+    if _SIGN.search(text):
+        text = _MIXED.sub(lambda m: m[0].translate(WRITTEN_FOR) if _LETTER.search(m[0]) else m[0], text)
+    words = text.translate(_ASCII_WORDS).split() if text.isascii() else _WORD.findall(text)
+    return f" {' '.join(words)} ".replace("l", "i")  # 1 may stand for either
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
+class Terms(dict):
+    """The terms that a word can match, made once per word."""
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        terms = self[word] = (word, *(word[:n] + "*" for n in STEMS if len(word) >= n))
+        return terms
 
 
 class Matcher:
@@ -117,20 +130,20 @@ def _map_texts(docs: DataFrame, make: Callable[[], Callable[[list[dict]], dict[s
 
 
 def _count_terms(rows: list[dict]) -> dict[str, list]:
-    counts = {0: Counter(), 1: Counter()}
+    counts, terms_of = {0: Counter(), 1: Counter()}, Terms()
     for row in rows:
-        counts[row["toxic"]].update({t for word in set(fold(row["text"]).split()) for t in _terms(word)})
+        counts[row["toxic"]].update(set(chain.from_iterable(map(terms_of.__getitem__, fold(row["text"]).split()))))
     terms = [t for t in counts[1]] + [t for t in counts[0] if t not in counts[1]]
     return {"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]}
 
 
 def _contexts(known: frozenset[str]) -> Callable[[list[dict]], dict[str, list]]:
     def work(rows: list[dict]) -> dict[str, list]:
-        pairs = set()
+        pairs, terms_of = set(), Terms()
         for row in rows:
             before = ""
             for word in fold(row["text"]).split():
-                pairs.update((t, before) for t in _terms(word) if t in known)
+                pairs.update((t, before) for t in terms_of[word] if t in known)
                 before = word
         return {"term": [t for t, _ in pairs], "before": [b for _, b in pairs]}
     return work
