@@ -12,6 +12,7 @@ from haulkit.operators import profiling as prof
 from haulkit.operators.ordered import fill_forward
 from haulkit.plans import core
 from haulkit.plans.sql_common import LIVE_CYCLES, PASS_ROWS, CYCLE_PASS_FACTS, with_ctes
+from haulkit.session import stored
 from haulkit.sources import schemas
 from haulkit.sources.tables import PHASE_COLUMNS, SOURCE_TABLES, MineTables
 
@@ -50,7 +51,7 @@ def impute_modes(t: MineTables) -> DataFrame:
     cyc = core.live_cycles(t, ["id_cargadescarga", "tipodescargaidentifier"])
     rows = cyc.join(core.chosen_pass_rows(t).select("id_cargadescarga", "has_block"),
                     "id_cargadescarga", "left").select("cycle_id", *IMPUTED_COLUMNS)
-    rows = rows.cache()
+    rows = stored(rows, "mode-rows")
     modes = prof.mode_values(rows, IMPUTED_COLUMNS)
     return rows.select("cycle_id", *[F.coalesce(F.col(c), F.lit(modes[c])).alias(c)
                                      for c in IMPUTED_COLUMNS])
@@ -183,8 +184,8 @@ def approx_quartiles(t: MineTables, accuracy: int = 10_000) -> DataFrame:
 
 def clip_load_seconds(t: MineTables, k: float = 1.5) -> DataFrame:
     """Load seconds clipped to rounded IQR fences; every row is kept."""
-    cyc = core.live_cycles(t, ["tiem_carga", "tiem_acarreo"]).select(
-        "cycle_id", seconds_between("tiem_carga", "tiem_acarreo").alias("load_seconds")).cache()
+    cyc = stored(core.live_cycles(t, ["tiem_carga", "tiem_acarreo"]).select(
+        "cycle_id", seconds_between("tiem_carga", "tiem_acarreo").alias("load_seconds")), "load-seconds")
     q = prof.exact_quartiles(cyc, {"load_seconds": F.col("load_seconds")}).first()
     lower, upper = prof.iqr_fences(q["q1"], q["q3"], k)
     return cyc.select("cycle_id", "load_seconds",

@@ -9,6 +9,7 @@ from haulkit.operators import features as FE
 from haulkit.operators.profiling import pairwise_correlations
 from haulkit.plans import core
 from haulkit.plans.loads import PASS_TRAINING_ROWS_SQL
+from haulkit.session import stored
 from haulkit.sources.tables import MineTables
 
 FEATURES = core.TRAINING_FEATURES
@@ -50,7 +51,7 @@ FROM tr, cats"""
 
 
 def min_max_scale(t: MineTables) -> DataFrame:
-    rows = training_rows(t).cache()
+    rows = stored(training_rows(t), "training-rows")
     bounds = FE.fit_min_max(rows, FEATURES)
     return rows.select("cycle_id", *[FE.scale_min_max(c, bounds[c]).alias(c) for c in FEATURES])
 

@@ -244,7 +244,7 @@ def scaled_rows(t: MineTables, cols, split: str = "random") -> DataFrame:
     """Rows with min-max scaled inputs (bounds over all training rows), nulls as 0."""
     rows = with_loader_indicators(training_rows(t))
     rows = with_random_split(rows, 0.2, SPLIT_SEED) if split == "random" else with_ordered_split(rows)
-    rows = rows.persist()
+    rows = stored(rows, "split-rows")
     bounds = FE.fit_min_max(rows, FEATURES)
     scaled = rows.withColumns({c: FE.scale_min_max(c, bounds[c]) for c in FEATURES})
     return scaled.withColumn("features", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0))
@@ -421,7 +421,7 @@ def compare_models(t: MineTables) -> DataFrame:
     """
     spark = t.spark
     shared_root(spark)
-    rows = model_rows(t).persist()
+    rows = stored(model_rows(t), "model-rows")
     scored = []
     mllib = {"linear": (LINEAR_FEATURES, linear_estimator()),
              "tree": (TREE_FEATURES, DecisionTreeRegressor(featuresCol="features", labelCol="passes",
