@@ -3,30 +3,34 @@
 A small network reads the two words before and the two after a position and
 predicts the word between.  The log-probabilities of all words of a document
 add up to its score.  Frequent words have numbers of their own; all others
-share numbers by their ending.  A number is predicted in two steps, its class
+share numbers by their ending, and each has the part of its number's
+probability that it has of the number's count.  The counts of all words stay in
+a table, however many there are.  A number is predicted in two steps, its class
 and then its place in the class, which keeps the network fast.
 
 Word counts and training cover all documents.  Every task trains a copy of the
 network on masked positions of its own documents; the copies are averaged,
 weighted by how many positions they saw; further rounds go on from there.
 
-Defined results: null and empty texts have no words and score 0; repeated rows
-count each time; rows with a null ``doc_id`` are scored; an empty table gives
+Defined results: null and empty texts have no words and score 0; words that were
+never counted weigh as if seen once; repeated rows count each time; rows with a null ``doc_id`` are scored; an empty table gives
 no rows; further columns are ignored.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, compress
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkit.llm.storage import read_table
+from haulkit.llm.storage import keep, read_table
 
 CLASSES = 32
 WORDS = CLASSES * CLASSES
@@ -48,6 +52,11 @@ PARTS = 16
 class WordNumbers(dict):
     """Numbers of the frequent words; others are numbered by their last two letters."""
 
+    #: (word, count) of all words.
+    counts: DataFrame | None = None
+    #: Logarithm of each shared number's count; 0 for the numbers of single words.
+    log_totals: np.ndarray | None = None
+
     def __missing__(self, word: str) -> int:
         number = WORDS - 2 - crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
         if len(self) < REMEMBERED:
@@ -55,9 +64,12 @@ class WordNumbers(dict):
         return number
 
 
-def number_words(texts: list[str | None], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
+def split_words(texts: list[str | None]) -> list[list[str]]:
+    return [(text or "").lower().split() for text in texts]
+
+
+def number_words(words: list[list[str]], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
     """All words' numbers with two outsiders after each text, and where each text begins."""
-    words = [(text or "").lower().split() for text in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     starts = max(SIDES) + np.concatenate([[0], np.cumsum(sizes + max(SIDES))])
     numbered = np.full(starts[-1], WORDS - 1, np.int32)
@@ -136,11 +148,32 @@ class Network:
         values[used] -= rate * change / np.sqrt(seen[used])
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, count) of every word of all documents."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for begin in range(0, batch.num_rows, 500):
+                counts.update(chain.from_iterable(split_words(batch["text"].slice(begin, 500).to_pylist())))
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+                                             names=["word", "count"])
+
+    parts = docs.select("text").mapInArrow(count, "word string, count long")
+    return keep(parts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
+
 def frequent_words(docs: DataFrame) -> WordNumbers:
-    """Numbers for the most frequent words of all documents, the most frequent first."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS - 1 - ENDINGS).collect()
-    return WordNumbers({row["word"]: i for i, row in enumerate(top)})
+    """Numbers for the most frequent words of all documents, the most frequent first, and the counts of all words."""
+    counts = count_words(docs)
+    top = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(WORDS - 1 - ENDINGS).collect()]
+    numbers = WordNumbers({word: i for i, word in enumerate(top)})
+    numbers.counts, numbers.log_totals = counts, np.zeros(WORDS)
+    ending = F.expr("right(word, 2)").alias("ending")
+    number = (WORDS - 2 - F.crc32(F.col("ending").cast("binary")) % ENDINGS).alias("number")
+    shared = counts.filter(~F.col("word").isin(top)).select(ending, "count").select(number, "count")
+    for row in shared.groupBy("number").agg(F.sum("count").alias("total")).collect():
+        numbers.log_totals[row["number"]] = np.log(row["total"])
+    return numbers
 
 
 def train(docs: DataFrame, numbers: WordNumbers, rounds: int = ROUNDS) -> Network:
@@ -154,7 +187,7 @@ def train(docs: DataFrame, numbers: WordNumbers, rounds: int = ROUNDS) -> Networ
             known, own, seen = WordNumbers(known), Network(values.copy()), 0
             for batch in batches:
                 for begin in range(0, batch.num_rows, 500):
-                    words, starts = number_words(batch["text"].slice(begin, 500).to_pylist(), known)
+                    words, starts = number_words(split_words(batch["text"].slice(begin, 500).to_pylist()), known)
                     at, _ = positions(starts)
                     draw = np.random.default_rng([turn, crc32(words.tobytes())])
                     at = draw.permutation(at[draw.random(len(at)) < MASKED])
@@ -184,26 +217,57 @@ def train(docs: DataFrame, numbers: WordNumbers, rounds: int = ROUNDS) -> Networ
 
 
 def score_likelihood(docs: DataFrame, network: Network, numbers: WordNumbers) -> DataFrame:
-    """doc_id, words, log_likelihood (summed) and mean_log_likelihood of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast((dict(numbers), network.values))
+    """doc_id, words, log_likelihood (summed) and mean_log_likelihood of each document.
+
+    Documents are scored in blocks.  Each block asks once for the count of every
+    word without a number of its own, so the join grows with the blocks' distinct
+    words instead of with all words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((dict(numbers), network.values, numbers.log_totals))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = shared.value
+        known, values, log_totals = shared.value
         known, own = WordNumbers(known), Network(values)
-        for batch in batches:
+        for turn, batch in enumerate(batches):
+            totals, counts, asked = [np.zeros(0)], [np.zeros(0, np.int64)], []
+            rare_counts = [np.zeros(0, np.int64)]
             for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                words, starts = number_words(part["text"].to_pylist(), known)
+                split = split_words(batch["text"].slice(begin, 500).to_pylist())
+                words, starts = number_words(split, known)
                 at, text = positions(starts)
                 logs = [own.log_likelihood(words, at[i:i + 8192]) for i in range(0, len(at), 8192)]
-                total = np.bincount(text, np.concatenate([*logs, np.zeros(0)]), part.num_rows).astype(float)
-                count = np.bincount(text, minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(count), pa.array(total), pa.array(total / np.maximum(1, count))],
-                    names=["doc_id", "words", "log_likelihood", "mean_log_likelihood"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, words long, log_likelihood double, mean_log_likelihood double")
+                logs = np.concatenate([*logs, np.zeros(0)]) - log_totals[words[at]]
+                rare = words[at] >= WORDS - 1 - ENDINGS
+                totals.append(np.bincount(text, logs, len(split)).astype(float))
+                counts.append(np.bincount(text, minlength=len(split)))
+                rare_counts.append(np.bincount(text[rare], minlength=len(split)))
+                asked.append(pa.array(compress(chain.from_iterable(split), rare.tolist()), pa.string()))
+            asked = pa.concat_arrays([*asked, pa.array([], pa.string())]).dictionary_encode()
+            uses = asked.indices.to_numpy(zero_copy_only=False).astype("<i4")
+            ends = np.cumsum(np.concatenate(rare_counts))
+            block = TaskContext.get().partitionId() << 32 | turn
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, block)), batch["doc_id"], pa.array(np.concatenate(counts)), pa.array(np.concatenate(totals)),
+                 pa.array([uses[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)] if n else [], pa.binary()),
+                 pa.array([asked.dictionary.to_pylist() if i == 0 else None for i in range(n)], pa.list_(pa.string()))],
+                names=["block", "doc_id", "words", "total", "uses", "asked"])
+
+    def finish(counted: pa.Table, scored: pa.Table) -> pa.Table:
+        """Add the logarithms of the counts of the words that each document uses."""
+        logs = np.zeros(counted.num_rows)
+        logs[counted["place"].to_numpy()] = np.log(counted["count"].to_numpy())
+        added = [logs[np.frombuffer(uses.as_buffer(), "<i4")].sum() for uses in scored["uses"]]
+        total, count = scored["total"].to_numpy() + np.array(added, float), scored["words"].to_numpy()
+        return pa.table({"doc_id": scored["doc_id"], "words": count, "log_likelihood": total,
+                         "mean_log_likelihood": total / np.maximum(1, count)})
+
+    scored = keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        score, "block long, doc_id long, words long, total double, uses binary, asked array<string>"), "scored-blocks")
+    asked = scored.select(F.col("block").alias("asking"), F.posexplode("asked").alias("place", "word"))
+    counted = asked.join(numbers.counts, "word", "left").select("asking", "place", F.coalesce("count", F.lit(1)).alias("count"))
+    return counted.groupBy("asking").cogroup(scored.drop("asked").groupBy("block")).applyInArrow(
+        finish, "doc_id long, words long, log_likelihood double, mean_log_likelihood double")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -239,6 +239,18 @@ def test_shuffled_words_are_less_likely(spark):
     assert [(r["words"], r["log_likelihood"]) for r in scores[2:]] == [(0, 0), (0, 0)]
 
 
+def test_rare_words_are_scored_by_their_own_counts(spark):
+    frequent = " ".join(f"word{i}" for i in range(1000))
+    docs = documents(spark, [frequent] * 9 + ["karo " * 8, "zuro"])
+    numbers = frequent_words(docs)
+    assert not {"karo", "zuro"} & set(numbers)
+    scores = [r["log_likelihood"] for r in score_likelihood(
+        documents(spark, ["word1 karo", "word1 zuro", "word1 never-counted-ro"]), train(docs, numbers), numbers)
+        .orderBy("doc_id").collect()]
+    assert scores[0] - scores[1] == pytest.approx(np.log(8))
+    assert scores[2] == pytest.approx(scores[1])
+
+
 # --- tables without rows, repeated rows and rows without an id -------------------------------------
 
 
