@@ -9,8 +9,8 @@ a table, however many there are.  A number is predicted in two steps, its class
 and then its place in the class, which keeps the network fast.
 
 Word counts and training cover all documents.  Every task trains a copy of the
-network on masked positions of its own documents; the copies are averaged,
-weighted by how many positions they saw; further rounds go on from there.
+network to predict each word of its own documents once; the copies are averaged,
+weighted by how many words they saw; further rounds go on from there.
 
 Defined results: null and empty texts have no words and score 0; words that were
 never counted weigh as if seen once; repeated rows count each time; rows with a null ``doc_id`` are scored; an empty table gives
@@ -38,8 +38,7 @@ WORDS = CLASSES * CLASSES
 ENDINGS = 127
 SIDES = (-2, -1, 1, 2)
 WIDTH = 32
-#: Share of the positions that a round of training predicts.
-MASKED = 0.15
+#: How often training predicts every word.
 ROUNDS = 1
 RATE = 0.15
 BATCH = 1024
@@ -104,14 +103,23 @@ class Network:
 
     @staticmethod
     def _shares(logits: np.ndarray) -> np.ndarray:
-        shares = np.exp(logits - logits.max(1, keepdims=True))
-        return shares / shares.sum(1, keepdims=True)
+        if max(logits.max(), -logits.min()) > 60:  # only then can the exponentials overflow or all vanish
+            logits -= logits.max(1, keepdims=True)
+        shares = np.exp(logits, out=logits)
+        shares /= shares.sum(1, keepdims=True)
+        return shares
 
     def _forward(self, words: np.ndarray, at: np.ndarray) -> tuple:
         near = [words[at + side] + i * WORDS for i, side in enumerate(SIDES)]
-        context = np.maximum(0, sum((self.around[n] for n in near), self.bias))
+        context = self.around.take(near[0], 0)
+        for n in near[1:]:
+            context += self.around.take(n, 0)
+        context += self.bias
+        np.maximum(0, context, out=context)
         group, place = np.divmod(words[at], CLASSES)
-        inner = np.maximum(0, context + self.of_class[group])
+        inner = self.of_class.take(group, 0)
+        inner += context
+        np.maximum(0, inner, out=inner)
         return (near, context, inner, group, place, self._shares(context @ self.to_class + self.base[0]),
                 self._shares(inner @ self.to_place + self.base[1]))
 
@@ -136,14 +144,17 @@ class Network:
             seen += change ** 2
             values -= rate * change / np.sqrt(seen)
         self._step(self.of_class, self.seen_of, group, to_inner / n, rate)
-        self._step(self.around, self.seen_around, np.concatenate(near), np.tile(to_context / n, (len(SIDES), 1)), rate)
+        to_context /= n
+        for rows in near:
+            self._step(self.around, self.seen_around, rows, to_context, rate)
 
     @staticmethod
     def _step(values: np.ndarray, seen: np.ndarray, rows: np.ndarray, changes: np.ndarray, rate: float) -> None:
         """Sum ``changes`` by their rows of ``values`` and follow them."""
-        order = np.argsort(rows, kind="stable")
-        used, starts = np.unique(rows[order], return_index=True)
-        change = np.add.reduceat(changes[order], starts)
+        order = np.argsort(rows.astype(np.int16), kind="stable")  # short numbers are sorted much faster
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        used, change = rows[starts], np.add.reduceat(changes.take(order, 0), starts)
         seen[used] += change ** 2
         values[used] -= rate * change / np.sqrt(seen[used])
 
@@ -190,7 +201,7 @@ def train(docs: DataFrame, numbers: WordNumbers, rounds: int = ROUNDS) -> Networ
                     words, starts = number_words(split_words(batch["text"].slice(begin, 500).to_pylist()), known)
                     at, _ = positions(starts)
                     draw = np.random.default_rng([turn, crc32(words.tobytes())])
-                    at = draw.permutation(at[draw.random(len(at)) < MASKED])
+                    at = draw.permutation(at)
                     for first in range(0, len(at), BATCH):
                         own.learn(words, at[first:first + BATCH])
                     seen += len(at)
@@ -235,7 +246,7 @@ def score_likelihood(docs: DataFrame, network: Network, numbers: WordNumbers) ->
                 split = split_words(batch["text"].slice(begin, 500).to_pylist())
                 words, starts = number_words(split, known)
                 at, text = positions(starts)
-                logs = [own.log_likelihood(words, at[i:i + 8192]) for i in range(0, len(at), 8192)]
+                logs = [own.log_likelihood(words, at[i:i + BATCH]) for i in range(0, len(at), BATCH)]
                 logs = np.concatenate([*logs, np.zeros(0)]) - log_totals[words[at]]
                 rare = words[at] >= WORDS - 1 - ENDINGS
                 totals.append(np.bincount(text, logs, len(split)).astype(float))

@@ -12,7 +12,7 @@ from haulkit.llm.components import connected_components
 from haulkit.llm.decontaminate import find_leaks
 from haulkit.llm.line_dedup import drop_boilerplate
 from haulkit.llm.near_duplicates import near_duplicate_classes, occurrences, overlaps, signatures
-from haulkit.llm.pseudo_likelihood import frequent_words, score_likelihood, train
+from haulkit.llm.pseudo_likelihood import Network, WordNumbers, frequent_words, score_likelihood, train
 from haulkit.llm.quality import good_probability, score_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, host string, position int"
@@ -239,6 +239,12 @@ def test_shuffled_words_are_less_likely(spark):
     assert [(r["words"], r["log_likelihood"]) for r in scores[2:]] == [(0, 0), (0, 0)]
 
 
+def test_every_word_is_learned(spark):
+    for word in ("one", "two", "three"):
+        learned = train(documents(spark, [word]), WordNumbers({word: 0}))
+        assert not np.array_equal(learned.values, Network().values)
+
+
 def test_rare_words_are_scored_by_their_own_counts(spark):
     frequent = " ".join(f"word{i}" for i in range(1000))
     docs = documents(spark, [frequent] * 9 + ["karo " * 8, "zuro"])
