@@ -2,9 +2,9 @@
 
 Numbers, units and names become typed placeholders, so a question that was
 only given new values keeps its template.  Runs of template words are hashed
-and joined.  A document leaks an item if it holds enough of the item's runs and
-the values in the placeholders agree: one value of the item must stand for one
-value of the document.
+and joined.  A document leaks an item if one place in it holds enough of the
+item's runs and the values in the placeholders agree there: one value of the
+item must stand for one value of the document.
 
 A fixed-size bitmap of the benchmark's hashes drops nearly all runs of the
 documents before the join, however large the benchmark is.
@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkit.llm.shingles import window_hashes
@@ -115,25 +115,56 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = LE
     """
     items = keep(_runs(benchmark.select(F.col("item_id").cast("long"), "text"), ["item_id"], None), "benchmark-runs")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    held = _runs(texts, ["doc_id", "text_key"], _bitmap(items)).select("doc_id", "text_key", "run", "values")
+    held = _runs(texts, ["doc_id", "text_key"], _bitmap(items)).select(
+        "doc_id", "text_key", F.col("position").alias("at"), "run", "values")
     item_runs = items.select("item_id", "position", "run", "runs", F.col("values").alias("own"))
     matches = keep(held.join(item_runs, "run"), "benchmark-matches")
     pair = ["doc_id", "text_key", "item_id"]
-    covered = (matches.groupBy(*pair, "position", "runs").agg(F.lit(1).alias("one"))
-               .groupBy(*pair).agg((F.count("*") / F.max("runs")).alias("coverage"))
-               .filter(F.col("coverage") >= least_coverage))
-    pairs = matches.select(*pair, F.explode(F.arrays_zip("own", "values")).alias("slot"))
-    agreeing = (pairs.groupBy(*pair, "slot.own", "slot.values").agg(F.count("*").alias("n"))
-                .groupBy(*pair, "own").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-                .groupBy(*pair).agg((F.sum("most") / F.sum("n")).alias("agreement")))
+    likely = _covered(matches, pair, least_coverage).drop("coverage")
+    matches = matches.join(likely, _same(matches, likely, pair), "left_semi")
+    matches = keep(matches.select("*", F.explode(_places()).alias("place")).select("*", "place.*").drop("place"),
+                   "benchmark-places")
+    place = [*pair, "width", "number"]
+    covered = _covered(matches, place, least_coverage)
+    pairs = matches.select(*place, F.explode(F.arrays_zip("own", "values")).alias("slot"))
+    agreeing = (pairs.groupBy(*place, "slot.own", "slot.values").agg(F.count("*").alias("n"))
+                .groupBy(*place, "own").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+                .groupBy(*place).agg((F.sum("most") / F.sum("n")).alias("agreement")))
     left, right = covered.alias("c"), agreeing.alias("a")
-    same = F.lit(True)
-    for column in pair:
-        same &= F.col(f"c.{column}").eqNullSafe(F.col(f"a.{column}"))
-    return (left.join(right, same, "left")
+    return (left.join(right, _same(left, right, place, "c.", "a."), "left")
             .select(*[F.col(f"c.{c}").alias(c) for c in pair], "coverage",
                     F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
-            .filter(F.col("agreement") >= least_agreement))
+            .filter(F.col("agreement") >= least_agreement)
+            .groupBy(*pair).agg(F.max(F.struct("coverage", "agreement")).alias("best"))
+            .select(*pair, "best.coverage", "best.agreement"))
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str], of_left: str = "", of_right: str = "") -> Column:
+    """Equal ``columns``, nulls included."""
+    same = F.lit(True)
+    for column in columns:
+        same &= left[of_left + column].eqNullSafe(right[of_right + column])
+    return same
+
+
+def _covered(matches: DataFrame, by: list[str], least: float) -> DataFrame:
+    """``by`` and coverage of the groups that hold at least ``least`` of an item's runs."""
+    return (matches.groupBy(*by, "position", "runs").agg(F.lit(1).alias("one"))
+            .groupBy(*by).agg((F.count("*") / F.max("runs")).alias("coverage")).filter(F.col("coverage") >= least))
+
+
+def _places() -> Column:
+    """Places (width, number) in the document that a match belongs to, by where its item would start.
+
+    An unchanged item has one start.  Added or missing words move the start, and
+    moved sentences do so by up to the item's length, so starts are also grouped
+    in half-overlapping stretches of half and of twice that length.
+    """
+    start, length = F.col("at") - F.col("position"), F.col("runs") + RUN - 1
+    places = [(0, start)]
+    for width, stretch in ((1, F.ceil(length / 2)), (2, 2 * length)):
+        places += [(width, 2 * F.floor(start / stretch)), (width, 2 * F.floor(start / stretch + 0.5) + 1)]
+    return F.array(*[F.struct(F.lit(w).alias("width"), n.cast("long").alias("number")) for w, n in places])
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

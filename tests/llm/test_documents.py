@@ -151,6 +151,15 @@ def test_leaks_are_found_with_other_names_and_numbers(spark):
     assert (10, 1) not in found or found[10, 1]["agreement"] < 1
 
 
+def test_a_leak_is_found_beside_its_variants(spark):
+    item = "yesterday morning Anna bought 12 apples and gave 5 km of rope to Peter, so she kept 7 apples for the long winter"
+    variants = [item.replace("Anna", a).replace("12", b).replace("5", c).replace("Peter", d).replace("7", e)
+                for a, b, c, d, e in (("Maria", "40", "8", "Oscar", "31"), ("Julia", "66", "9", "Simon", "52"))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = find_leaks(documents(spark, [". ".join([item, *variants]), prose(1, 300)], [None, 2]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"], r["agreement"]) for r in found] == [(None, 1, 1, 1)]
+
+
 # --- line deduplication --------------------------------------------------------------------------
 
 
