@@ -38,14 +38,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each class; rows without any id in their class all stay."""
+    """The document with the smallest id of each class; of texts without words, each id keeps its own."""
     classes = near_duplicate_classes(docs)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
-    kept = classes.filter("class_id is not null").groupBy("class_id").agg(first).select("first.doc_id", "first.text_key")
-    unnamed = classes.filter("class_id is null").select("doc_id", "text_key").distinct()
-    named = docs.join(kept, _same_document(docs, kept), "left_semi")
-    named = named.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
-    return named.unionByName(docs.join(unnamed, _same_document(docs, unnamed), "left_semi"))
+    kept = (classes.filter("component is not null").groupBy("component").agg(first).select("first.doc_id", "first.text_key")
+            .unionByName(classes.filter("component is null").select("doc_id", "text_key").distinct()))
+    rows = docs.join(kept, _same_document(docs, kept), "left_semi")
+    return rows.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

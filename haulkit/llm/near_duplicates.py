@@ -167,9 +167,10 @@ def verified(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_OVERLAP) -> DataFrame:
-    """(doc_id, text_key, class_id) of every document; ``text_key`` is ``xxhash64(text)``.
+    """(doc_id, text_key, class_id, component) of every document; ``text_key`` is ``xxhash64(text)``.
 
-    ``class_id`` is the smallest ``doc_id`` of the class.
+    ``class_id`` is the smallest ``doc_id`` of the class.  ``component`` tells classes
+    apart even if ids repeat or are missing; it is null for texts without words.
     """
     signed = keep(sign(docs), "signatures")
     texts = keep(signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")),
@@ -195,8 +196,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_OVERLAP) -> Dat
     named = keep(named.withColumn("component", F.coalesce("component", "text_key")), "components")
     classes = named.join(named.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    return rows.join(classes.select("text_key", "class_id"), "text_key", "left").select(
-        "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"))
+    return rows.join(classes.select("text_key", "class_id", "component"), "text_key", "left").select(
+        "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"), "component")
 
 
 def _links_apart(members: DataFrame, links: DataFrame, runs: DataFrame, least: float) -> DataFrame:
