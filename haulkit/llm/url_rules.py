@@ -14,9 +14,13 @@ empty tables work; further columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +56,13 @@ def _part(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 
 
+def _lower(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to the path, query or fragment; A-Z lower-cased."""
-    host = _part(url, r"(?s)^.*?://([^/?#]*)")
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return _lower(_part(url, r"(?s)^.*?://([^/?#]*)"))
 
 
 def path_of(url: Column) -> Column:
@@ -72,16 +79,34 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return fitting
 
 
+def address_of(url: Column) -> Column:
+    """``url`` without its fragment, scheme and host lower-cased; empty without ``://``."""
+    return F.concat(_lower(_part(url, r"(?s)^(.*?://[^/?#]*)")), _part(url, r"(?s)^.*?://[^/?#]*([^#]*)"))
+
+
+def resolve(url: str, target: str) -> str:
+    """The address that ``target``, as written in the page at ``url``, leads to."""
+    target = unescape(target)
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    try:
+        return urljoin(url, target)
+    except ValueError:  # a malformed host
+        return ""
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b): a page's address and the one its redirect or canonical link names."""
-    address = F.regexp_extract("url", r"(?s)^([^#]*)", 1)
     named = F.array(*[F.regexp_extract(F.coalesce("html", F.lit("")), tag, 1) for tag in LINK_TAGS])
-    root = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    links = pages.select(address.alias("a"), root.alias("root"), F.explode(named).alias("to")).filter(
-        (F.col("to") != "") & (F.col("root") != ""))
-    to = (F.when(F.col("to").startswith("//"), F.concat(F.regexp_extract("root", "(?s)^(.*?:)//", 1), "to"))
-          .when(F.col("to").startswith("/"), F.concat("root", "to")).otherwise(F.col("to")))
-    return links.select("a", F.regexp_extract(to, r"(?s)^([^#]*)", 1).alias("b")).filter(F.col("b").contains("://"))
+    links = pages.select("url", F.explode(named).alias("to")).filter((F.col("to") != "") & F.col("url").contains("://"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            to = map(resolve, batch["url"].to_pylist(), batch["to"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["url"], pa.array(to, pa.string())], names=["url", "to"])
+
+    return links.mapInArrow(run, "url string, to string").select(
+        address_of(F.col("url")).alias("a"), address_of(F.col("to")).alias("b")).filter("b != ''")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -94,8 +119,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     decided = (ruled.groupBy("component").agg(allowed.alias("allowed"), blocked.alias("blocked"))
                .filter("blocked = 1 and coalesce(allowed, 0) = 0").select("component"))
     aliases = members.join(decided, "component").select(F.col("node").alias("alias"))  # one row per address
-    address = F.regexp_extract("url", r"(?s)^([^#]*)", 1)
-    return judged.join(aliases, address == F.col("alias"), "left").select(
+    return judged.join(aliases, address_of(F.col("url")) == F.col("alias"), "left").select(
         "page_id", "host", "path", F.col("fit.name").alias("rule"),
         F.coalesce("fit.verdict", F.when(F.col("alias").isNotNull(), "block").otherwise("allow")).alias("verdict"))
 

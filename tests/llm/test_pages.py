@@ -88,6 +88,14 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), rules).count() == 0
 
 
+def test_blocks_reach_aliases_however_links_are_written(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [(1, "http://a.com/x/start", link.format("login.html"), "x"), (2, "http://a.com/x/login.html", link.format("?id=2&amp;k=1"), "x"),
+            (3, "HTTP://A.com/x/login.html?id=2&k=1", link.format("http://BAD.org/"), "x"), (4, "http://a.com/X/start", "", "x")]
+    found = judge_urls(spark.createDataFrame(rows, PAGES), (Rule("bad.org", "/", "block"),)).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_neighbours_are_nearly_all_found_and_scored_exactly(spark):
     draw = np.random.default_rng(1)
     vectors = draw.standard_normal((3000, 24)) * draw.uniform(0.5, 1.5, (3000, 1))
