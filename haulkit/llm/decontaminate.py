@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also with other names and numbers.
 
 Numbers, units and names become typed placeholders, so a question that was
-only given new values keeps its template.  Runs of template words are hashed
+only given new values keeps its template.  A capitalised word that may just open
+a sentence counts both as a word and as a name.  Runs of template words are hashed
 and joined.  A document leaks an item if one place in it holds enough of the
 item's runs and the values in the placeholders agree there: one value of the
 item must stand for one value of the document.
@@ -18,6 +19,7 @@ further columns are ignored.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,31 +37,46 @@ LEAST_COVERAGE = 0.5
 LEAST_AGREEMENT = 0.5
 BITMAP_BITS = 1 << 24
 
-NAME, NUMBER, UNIT = b" \x01 ", b" \x02 ", b" \x03 "
 #: Units that may follow a number.
 UNITS = ("km", "cm", "mm", "kg", "mg", "lb", "oz", "ft", "mph", "kmh", "ml", "km/h", "miles", "meters", "metres", "hours",
          "minutes", "seconds", "days", "weeks", "dollars", "euros", "cents", "percent", "grams", "liters", "litres")
-_SLOT = re.compile(rb"(?<=[a-z,;] )[A-Z][a-z]+(?![A-Za-z])|(\d(?:[\d.,]*\d)?)(?:( ?)("
-                   + b"|".join(re.escape(u.encode()) for u in sorted(UNITS, key=len, reverse=True)) + rb")(?![A-Za-z]))?")
-_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or 1 <= c <= 3 else 32 for c in range(256))
-
-
-def template(text: str | None) -> tuple[list[bytes], list[str]]:
-    """Lower-case words of ``text`` with placeholders, and the placeholders' values in order."""
+#: Capital letters; ``re`` tests those beyond U+FFFF one by one, which would slow down every character.
+_UPPER = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and c.isupper())
+_LOWER = rf"[^\W\d_{_UPPER}]"
+_NAME = rf"[{_UPPER}]{_LOWER}+(?![^\W\d_])"
+#: A name inside a sentence, a capitalised word elsewhere, or a number with its unit.
+_SLOT = re.compile(rf"((?:(?<={_LOWER} )|(?<=[,;] )){_NAME})|((?<![^\W_]){_NAME})|([0-9](?:[0-9.,]*[0-9])?)(?: ?("
+                   + "|".join(re.escape(u) for u in sorted(UNITS, key=len, reverse=True)) + r")(?![A-Za-z]))?")
+#: Marks a capitalised word that may be a name.
+_OPENER = b"\x04"
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or 1 <= c <= 4 else 32 for c in range(256))
+
+
+def templates(text: str | None) -> list[tuple[list[bytes], list[str]]]:
+    """Lower-case words of ``text`` with placeholders, and the placeholders' values in order.
+
+    The first template has words, the second names where a capitalised word may
+    be either; both have the same number of words.
+    """
     values: list[str] = []
-
-    def slot(found: re.Match) -> bytes:
-        if found[1] is None:
-            values.append(found[0].decode())
-            return NAME
-        values.append(found[1].decode())
-        if found[3] is None:
-            return NUMBER
-        values.append(found[3].decode())
-        return NUMBER + UNIT
-
-    raw = (text or "").encode("utf-8", "replace").translate(None, b"\x01\x02\x03")
-    return _SLOT.sub(slot, raw).translate(_PLAIN).split(), values
+    all_values: list[str] = []
+
+    def slot(found: re.Match) -> str:
+        name, opener, number, unit = found.groups()
+        if opener:
+            all_values.append(opener)
+            return f" \x04{opener} "
+        new = [x for x in (name, number, unit) if x]
+        values.extend(new)
+        all_values.extend(new)
+        return " \x01 " if name else " \x02  \x03 " if unit else " \x02 "
+
+    raw = unicodedata.normalize("NFC", text or "")
+    for mark in "\x01\x02\x03\x04":
+        raw = raw.replace(mark, "")
+    marked = _SLOT.sub(slot, raw).lower().encode("utf-8", "replace").translate(_PLAIN)
+    words = marked.replace(_OPENER, b"").split()
+    return [(words, values), ([b"\x01" if w[:1] == _OPENER else w for w in marked.split()], all_values)]
 
 
 def _runs(texts: DataFrame, columns: list[str], bitmap: np.ndarray | None) -> DataFrame:
@@ -72,24 +89,28 @@ def _runs(texts: DataFrame, columns: list[str], bitmap: np.ndarray | None) -> Da
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                made = [template(t) for t in part["text"].to_pylist()]
-                runs, owner, position = window_hashes([w for w, _ in made], RUN, whole_short=False)
-                total = np.bincount(owner, minlength=len(made))
-                if shared is not None:
-                    bits = runs % np.uint64(BITMAP_BITS)
-                    hit = (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                both = list(zip(*map(templates, part["text"].to_pylist()), strict=True))
+                literal = None
+                for made in both:
+                    runs, owner, position = window_hashes([w for w, _ in made], RUN, whole_short=False)
+                    total = np.bincount(owner, minlength=len(made))
+                    hit = np.ones(len(runs), bool) if literal is None else runs != literal
+                    literal = runs
+                    if shared is not None:
+                        bits = runs % np.uint64(BITMAP_BITS)
+                        hit &= (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
                     runs, owner, position = runs[hit], owner[hit], position[hit]
-                slots: dict[int, list[int]] = {}
-                values = []
-                for text, at in zip(owner.tolist(), position.tolist(), strict=True):
-                    words, found = made[text]
-                    if text not in slots:  # how many placeholders stand before each word
-                        slots[text] = [0, *np.cumsum([len(w) == 1 and w[0] <= 3 for w in words]).tolist()]
-                    values.append(found[slots[text][at]:slots[text][at + RUN]])
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c].take(pa.array(owner)) for c in columns), pa.array(position),
-                     pa.array(runs.view(np.int64)), pa.array(total[owner]), pa.array(values, pa.list_(pa.string()))],
-                    schema=fields)
+                    slots: dict[int, list[int]] = {}
+                    values = []
+                    for text, at in zip(owner.tolist(), position.tolist(), strict=True):
+                        words, found = made[text]
+                        if text not in slots:  # how many placeholders stand before each word
+                            slots[text] = [0, *np.cumsum([len(w) == 1 and w[0] <= 3 for w in words]).tolist()]
+                        values.append(found[slots[text][at]:slots[text][at + RUN]])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(part[c].take(pa.array(owner)) for c in columns), pa.array(position),
+                         pa.array(runs.view(np.int64)), pa.array(total[owner]), pa.array(values, pa.list_(pa.string()))],
+                        schema=fields)
 
     schema = ", ".join(f"{c} long" for c in columns) + ", position long, run long, runs long, values array<string>"
     return texts.select(*columns, "text").mapInArrow(find, schema)

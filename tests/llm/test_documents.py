@@ -160,6 +160,18 @@ def test_a_leak_is_found_beside_its_variants(spark):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["agreement"]) for r in found] == [(None, 1, 1, 1)]
 
 
+def test_names_may_open_sentences_and_have_accents(spark):
+    question = "{} has 5 apples. {} has 3 apples. {} has 2 apples. How many apples do they have?"
+    other = "yesterday {} went over the hill with {} and sold all of the old boats"
+    benchmark = spark.createDataFrame([(1, question.format("Anna", "Ben", "Carla")), (2, other.format("Anna", "Ben"))],
+                                      "item_id long, text string")
+    texts = [question.format("Maria", "Oscar", "Julia"), question.format("José", "Élodie", "Jose\u0301"),
+             other.format("José", "Élodie"), question.format("Anna", "Ben", "Carla").lower().replace("anna", "Anna")]
+    found = {(r["doc_id"], r["item_id"]): r["coverage"] for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found.keys() >= {(0, 1), (1, 1), (2, 2)}
+    assert found[0, 1] == found[1, 1] == found[2, 2] == 1
+
+
 # --- line deduplication --------------------------------------------------------------------------
 
 
