@@ -18,6 +18,8 @@ an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +33,8 @@ LINES = 64
 COLLISIONS = 0.7
 #: A block's windows grow until this share of it, and ten times the neighbours asked for, are candidates.
 CANDIDATES = 0.15
-GROWTH = 1.2
+FIRST_RADIUS, GROWTH = 0.6, 1.2
+#: A block has fewer than 65,536 rows, however unevenly rows are dealt.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
 
 
@@ -43,31 +46,39 @@ def search_block(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
     even = np.concatenate([rows / longest, np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))[:, None]], 1)
     lines = np.random.default_rng(7).standard_normal((even.shape[1], LINES))
     places = even @ lines
-    order = np.argsort(places, axis=0).T.copy()
+    order = np.argsort(places, axis=0).T
     places = np.take_along_axis(places.T, order, 1)
+    # Where each row stands in each sorted array; a window there is a range of these numbers.
+    standing = np.empty(order.shape, np.uint16)
+    np.put_along_axis(standing, order, np.arange(len(rows), dtype=np.uint16)[None], 1)
     centres = (queries / np.linalg.norm(queries, axis=1)[:, None]) @ lines[:-1]
     wanted = min(len(rows), int(10 * k + CANDIDATES * len(rows)))
     least = int(COLLISIONS * LINES)
 
-    radius, waiting = 0.6, np.arange(len(queries))
-    found = []
-    while len(waiting):
-        low, high = (np.stack([np.searchsorted(places[i], centres[waiting, i] + side) for i in range(LINES)], 1)
-                     for side in (-radius, radius))
-        still = []
-        for at, lows, highs in zip(waiting.tolist(), low.tolist(), high.tolist(), strict=True):
-            hits = np.bincount(np.concatenate([o[a:b] for o, a, b in zip(order, lows, highs, strict=True)]),
-                               minlength=len(rows))
-            near = np.flatnonzero(hits >= least)
-            if len(near) < wanted:
-                still.append(at)
-                continue
-            near = near[ids[near] != query_ids[at]]
-            scores = (rows[near] * queries[at]).sum(1)
-            best = np.lexsort((ids[near], -scores))[:k]
-            found.append((np.full(len(best), query_ids[at]), ids[near[best]], scores[best]))
-        waiting = np.array(still, np.int64)
-        radius *= GROWTH
+    @cache
+    def windows(step: int) -> tuple[np.ndarray, np.ndarray]:
+        """First place and size of every query's window on each line after ``step`` widenings."""
+        low, high = (np.stack([np.searchsorted(p, c + side) for p, c in zip(places, centres.T, strict=True)], 1)
+                     for side in (-FIRST_RADIUS * GROWTH ** step, FIRST_RADIUS * GROWTH ** step))
+        return low.astype(np.uint16)[:, :, None], (high - low).astype(np.uint16)[:, :, None]
+
+    def candidates(query: int, step: int) -> np.ndarray:
+        begin, size = (x[query] for x in windows(step))
+        inside = standing - begin < size  # numbers before the window wrap around
+        return np.flatnonzero(np.add.reduce(inside.view(np.uint8), 0, dtype=np.uint8) >= least)
+
+    step, found = 0, []
+    for at in range(len(queries)):  # most queries need as wide a window as the one before
+        near = candidates(at, step)
+        while len(near) < wanted:
+            step += 1
+            near = candidates(at, step)
+        while step and len(narrower := candidates(at, step - 1)) >= wanted:
+            step, near = step - 1, narrower
+        near = near[ids[near] != query_ids[at]]
+        scores = (rows[near] * queries[at]).sum(1)
+        best = np.lexsort((ids[near], -scores))[:k]
+        found.append((np.full(len(best), query_ids[at]), ids[near[best]], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -83,7 +94,7 @@ def nearest(vectors: DataFrame, query: str, k: int = NEIGHBOURS) -> DataFrame:
 
     def dealt(rows: DataFrame, asks: bool) -> DataFrame:
         mine, other = (query_blocks, blocks) if asks else (blocks, query_blocks)
-        own = F.pmod(F.xxhash64("vec_id"), F.lit(mine)).cast("long")
+        own = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(mine)).cast("long")
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long")))
         rows = rows.select("*", own.alias("own")).select("*", every.alias("every"))
         i, j = ("own", "every") if asks else ("every", "own")
