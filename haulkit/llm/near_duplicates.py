@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkit.llm.bitmap import possible
 from haulkit.llm.components import connected_components
 from haulkit.llm.shingles import mix, window_hashes
 from haulkit.llm.storage import keep, read_table
@@ -178,9 +179,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_OVERLAP) -> Dat
     banded = texts.select("text_key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = keep(banded.join(shared, "band"), "shared-bands")
+    sharing = keep(members.select("text_key").distinct(), "sharing-texts")
+    whole = docs.filter("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
     runs = keep(_with_occurrences(
-        docs.filter("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-        .join(members.select("text_key").distinct(), "text_key", "left_semi")
+        possible(whole, "text_key", sharing).join(sharing, "text_key", "left_semi")  # the rest is never shuffled
         .groupBy("text_key").agg(F.first("text").alias("text"))), "shared-runs")
 
     # The document that shares its bands with the most others is the likeliest centre of a group.

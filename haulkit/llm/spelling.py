@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulkit.llm.bitmap import PART_BYTES, SLOTS, bitmap
 from haulkit.llm.shingles import mix
 from haulkit.llm.storage import keep
 
@@ -32,8 +33,6 @@ LEAST_LENGTH, LEAST_COUNT = 5, 3
 #: A form is at least this many times as frequent as its variants.
 CLEARLY = 2
 SYMBOLS = 8
-#: Size of the bitmap of reduced words, whatever the vocabulary: 8 MiB.
-SLOTS = 2 ** 26
 #: Neighbours listed together.
 NEIGHBOURS_AT_ONCE = 2 ** 21
 
@@ -101,22 +100,18 @@ def _with_keys(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(run, "key long, word string, n long")
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """One bit for each of SLOTS remainders, set where a key has it."""
-    slot = F.pmod("key", F.lit(SLOTS)) + 1
-    parts = (keys.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())  # at most 8 MiB
-    size = 2 ** 12
+def _all_bits(keys: DataFrame) -> np.ndarray:
+    """The whole bitmap of the keys, 8 MiB."""
     bits = np.zeros(SLOTS // 8, np.uint8)
-    for part in parts:
-        begin = (part["part"] - 1) * size
-        bits[begin:begin + size] = np.frombuffer(part["bits"], np.uint8)
+    for part in bitmap(keys, "key").collect():
+        begin = (part["part"] - 1) * PART_BYTES
+        bits[begin:begin + PART_BYTES] = np.frombuffer(part["bits"], np.uint8)
     return bits
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, other, other_n) for each ordered pair of near words in ``words`` (key, word, n)."""
-    present = words.sparkSession.sparkContext.broadcast(_bitmap(words))
+    present = words.sparkSession.sparkContext.broadcast(_all_bits(words))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
