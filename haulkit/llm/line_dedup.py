@@ -3,8 +3,9 @@
 A line is boilerplate on a host when the share of the host's pages that hold it
 exceeds a ratio.  Pages with the same whole text count once, so that copies of
 a page do not make its content look like boilerplate.  A boilerplate line stays
-in the first document that holds it and goes from all others, so no content is
-lost from the collection.
+in the first document that holds it (the one of the smallest id, or of the smallest
+text hash if none has an id) and goes from all others, so no content is lost from the
+collection.
 
 Defined results: a null text stays null and an empty one empty; null hosts form
 a host of their own; blank lines are never dropped; repeated rows are treated
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from haulkit.llm.storage import keep, read_table
 
-#: Share of a host's pages above which a line is boilerplate.
-MAX_RATIO = 0.001
-#: A line on fewer pages of a host is never boilerplate there.
+#: Share of a host's pages above which a line is boilerplate.  Passages that authors copy from each other
+#: stay below it, menus and notices do not.
+MAX_RATIO = 0.005
+#: A line on fewer pages of a host is never boilerplate there; this matters on hosts of fewer than 600 pages.
 MIN_PAGES = 3
 
 
@@ -29,7 +31,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """(host, line, first_doc) of each boilerplate line, by the line's hash.
+    """(host, line, first_doc, first_text) of each boilerplate line, by the line's hash.
 
     ``docs`` holds host, doc_id, text_hash and the distinct line hashes of each
     document.
@@ -38,13 +40,14 @@ def boilerplate_lines(docs: DataFrame, host: str, max_ratio: float, min_pages: i
              .groupBy(host).agg(F.count("*").alias("host_pages")))
     lines = docs.select(host, "text_hash", "doc_id", F.explode("lines").alias("line"))
     by_host = (lines.groupBy(host, "line", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-               .groupBy(host, "line").agg(F.count("*").alias("pages"), F.min("doc_id").alias("first_doc"))
+               .groupBy(host, "line").agg(F.count("*").alias("pages"), F.min("doc_id").alias("first_doc"),
+                                           F.min("text_hash").alias("first_text"))
                .filter(F.col("pages") >= min_pages))
     frequent = (by_host.alias("l").join(pages.alias("p"), F.col(f"l.{host}").eqNullSafe(F.col(f"p.{host}")))
                 .filter(F.col("pages") > max_ratio * F.col("host_pages"))
-                .select(F.col(f"l.{host}").alias(host), "line", "first_doc"))
-    first = frequent.groupBy("line").agg(F.min("first_doc").alias("first_doc"))
-    return frequent.drop("first_doc").join(first, "line")
+                .select(F.col(f"l.{host}").alias(host), "line", "first_doc", "first_text"))
+    first = frequent.groupBy("line").agg(F.min("first_doc").alias("first_doc"), F.min("first_text").alias("first_text"))
+    return frequent.select(host, "line").join(first, "line")
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO,
@@ -59,10 +62,12 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = M
         F.xxhash64("text").alias("text_hash"),
         F.array_distinct(F.transform(lines, _line_hash)).alias("lines")), "document-lines")
     common = boilerplate_lines(hashed, "host", max_ratio, min_pages)
+    stays = F.when(F.col("c.first_doc").isNull(), F.col("h.text_hash") == F.col("c.first_text")).otherwise(
+        F.col("h.doc_id").eqNullSafe(F.col("c.first_doc")))
     held = hashed.select("host", "doc_id", "text_hash", F.explode("lines").alias("line")).alias("h")
     drops = (held.join(common.alias("c"), (F.col("h.line") == F.col("c.line"))
                        & F.col("h.host").eqNullSafe(F.col("c.host")))
-             .filter(~F.col("h.doc_id").eqNullSafe(F.col("c.first_doc")))
+             .filter(~stays)
              .groupBy(F.col("h.doc_id").alias("_doc"), F.col("h.text_hash").alias("_text"),
                       F.col("h.host").alias("_host"))
              .agg(F.collect_set("h.line").alias("_drop")))  # at most the lines of one document

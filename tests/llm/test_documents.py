@@ -183,6 +183,19 @@ def test_boilerplate_stays_in_its_first_document_only(spark):
     assert [cleaned[10], cleaned[11]] == texts[10:]
 
 
+def test_few_repeats_on_a_large_site_are_not_boilerplate(spark):
+    texts = [f"{prose(i, 12)}\nmenu of the site" if i % 50 == 0 else f"{prose(i, 12)}\nquoted by three" if i % 700 == 1
+             else prose(i, 12) for i in range(2000)]
+    cleaned = {r["doc_id"]: r["text"] for r in drop_boilerplate(documents(spark, texts)).collect()}
+    assert {i for i, t in enumerate(texts) if cleaned[i] != t} == set(range(50, 2000, 50))
+
+
+def test_boilerplate_goes_from_documents_without_ids_too(spark):
+    texts = [f"{prose(i, 20)}\nshared menu line" for i in range(6)]
+    cleaned = drop_boilerplate(documents(spark, texts, [None] * 6)).collect()
+    assert sorted(r["lines_dropped"] for r in cleaned) == [0, 1, 1, 1, 1, 1]
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     texts = [prose(1, 30)] * 8 + [None, "", None]
     assert [r["text"] for r in drop_boilerplate(documents(spark, texts)).orderBy("doc_id").collect()] == texts
