@@ -62,6 +62,15 @@ def fleet_units(t: MineTables) -> DataFrame:
                     "root_name", "capacidad_vol", "capacidad_pes", "capacidadtanque"))
 
 
+def fleet_table(t: MineTables) -> DataFrame:
+    """``fleet_units`` as a written table.
+
+    Spark overestimates the joined tree by far and would rather send the cycles to
+    every executor; with the written table's size it broadcasts the fleet.
+    """
+    return t.derived("fleet-units", lambda: fleet_units(t))
+
+
 def chosen_pass_rows(t: MineTables) -> DataFrame:
     """Per cycle business key: the live pass-sensor row with the highest id."""
     rows = live_rows(t.pass_sensors).select(  # counts and sums travel, not the arrays
@@ -172,7 +181,7 @@ def valid_loads_frame(t: MineTables, extra: Sequence[str] = (),
     cyc = (cycle_pass_facts_frame(t, ["id_palas", "tonelajevims", *extra], plausible)
            .filter(F.col("pass_tonnes").between(lo, hi) & (F.col("passes") >= r["min_passes"])))
     rec = shovel_records(t)
-    units = fleet_units(t).select(F.col("unit_id").alias("loader_id"),
+    units = fleet_table(t).select(F.col("unit_id").alias("loader_id"),
                                   F.col("capacidad_pes").alias("bucket_t"))
     out = (cyc.join(rec, "id_palas", "left").join(units, "loader_id", "left")
            .withColumn("payload_t", payload))
@@ -188,7 +197,7 @@ TRAINING_FEATURES = (
 def pass_training_rows_frame(t: MineTables) -> DataFrame:
     """One modelling row per valid load; the label is the pass count."""
     vl = valid_loads_frame(t, extra=["id_equipo", "tiem_carga", "tiem_acarreo", "id_turnocarga"])
-    units = fleet_units(t)
+    units = fleet_table(t)
     loader = units.select(F.col("unit_id").alias("loader_id"), F.col("unit_name").alias("loader_name"),
                           F.col("capacidad_vol").alias("bucket_volume"))
     truck = units.select(F.col("unit_id").alias("id_equipo"),

@@ -38,7 +38,7 @@ def cycle_site_lookup(t: MineTables) -> DataFrame:
                                F.col("horaini").alias("load_shift_start"))
     dump_shift = shifts.select(F.col("id").alias("id_turnodescarga"),
                                F.col("horaini").alias("dump_shift_start"))
-    units = core.fleet_units(t)
+    units = core.fleet_table(t)
     truck = units.select(F.col("unit_id").alias("id_equipo"), F.col("unit_name").alias("truck_name"))
     loader = units.select(F.col("unit_id").alias("loader_id"), F.col("unit_name").alias("loader_name"))
     return (cyc.join(dump, "id_descarga", "left").join(load, "load_site_id", "left")
@@ -208,7 +208,7 @@ FROM live_cycles"""
 
 def fuel_usage(t: MineTables) -> DataFrame:
     cyc = core.live_cycles(t, ["id_equipo", "nivelcombuscargado", "nivelcombusdescargado"])
-    tank = core.fleet_units(t).select(F.col("unit_id").alias("id_equipo"),
+    tank = core.fleet_table(t).select(F.col("unit_id").alias("id_equipo"),
                                       F.col("capacidadtanque").alias("_tank"))
     load = M.fuel_gallons("nivelcombuscargado", "_tank")
     dump = M.fuel_gallons("nivelcombusdescargado", "_tank")
@@ -227,7 +227,7 @@ FROM live_cycles c LEFT JOIN fleet_units u ON u.unit_id = c.id_equipo"""
 
 def _loader_bucket(t: MineTables, extra=()) -> DataFrame:
     cyc = core.with_shovel_record(core.live_cycles(t, ["id_palas", "tonelajevims", *extra]), t)
-    units = core.fleet_units(t).select(F.col("unit_id").alias("loader_id"),
+    units = core.fleet_table(t).select(F.col("unit_id").alias("loader_id"),
                                        F.col("capacidad_pes").alias("bucket_t"))
     return cyc.join(units, "loader_id", "left")
 

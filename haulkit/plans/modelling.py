@@ -1,11 +1,11 @@
 """Pass-count models: fitting, comparison, tuning, scoring and validation.
 
-Linear models, trees and forests are MLlib estimators inside a ``Pipeline`` whose
+The linear model is an MLlib estimator inside a ``Pipeline`` whose
 ``VectorAssembler`` stores the model's own feature order, so a saved model
-selects its inputs by name whatever other columns a table has.  Boosted
-trees come from ``haulkit.operators.boosting``.  Networks
-and the epsilon-insensitive linear model use the data-parallel trainer in
-``haulkit.operators.neural``.
+selects its inputs by name whatever other columns a table has.  Trees, forests and
+boosted trees come from ``haulkit.operators.boosting``, networks from
+``haulkit.operators.neural`` and the epsilon-insensitive linear model from
+``haulkit.operators.support_vector``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +24,9 @@ from haulkit.functions.measures import round_to_long
 from haulkit.functions.timestamps import site_local_time
 from haulkit.operators import features as FE
 from haulkit.operators import neural as NN
-from haulkit.operators.boosting import Setting, boost
+from haulkit.operators.boosting import BoostedTrees, Setting, boost, fit_forest as grow_forest
 from haulkit.operators.regression import centred_gram, ols_from_centred
+from haulkit.operators.support_vector import fit_insensitive, linear
 from haulkit.plans.features import (FEATURES, LINEAR_FEATURES, LOADER_COLUMNS, SPLIT_SEED,
                                     training_rows, with_loader_indicators, with_ordered_split,
                                     with_random_split)
@@ -66,39 +67,49 @@ def _predictions(scored: DataFrame) -> DataFrame:
                          round_to_long("prediction").alias("rounded"))
 
 
-#: Tree models draw their samples by partition and row order, so both are fixed for repeatable models.
-TRAINING_PARTITIONS = 8
-
-
-def _fit_and_test(t: MineTables, cols, estimator) -> DataFrame:
-    rows = (_zero_filled(model_rows(t), cols).repartition(TRAINING_PARTITIONS, "cycle_id")
-            .sortWithinPartitions("cycle_id").persist())
-    model = _pipeline(cols, estimator).fit(rows.filter(F.col("split") == "train"))
-    return _predictions(model.transform(rows.filter(F.col("split") == "test")))
-
-
 def linear_estimator():
     return LinearRegression(featuresCol="features", labelCol="passes", regParam=0.0,
                             elasticNetParam=0.0, fitIntercept=True, standardization=False,
                             solver="normal")
 
 
+def linear_model(rows: DataFrame) -> PipelineModel:
+    return _pipeline(LINEAR_FEATURES, linear_estimator()).fit(_zero_filled(rows, LINEAR_FEATURES))
+
+
 def fit_linear(t: MineTables) -> DataFrame:
-    return _fit_and_test(t, LINEAR_FEATURES, linear_estimator())
+    rows = stored(model_rows(t), "model-rows")
+    model = linear_model(rows.filter("split = 'train'"))
+    return _predictions(model.transform(_zero_filled(rows.filter("split = 'test'"), LINEAR_FEATURES)))
 
 
-def fit_tree(t: MineTables, max_depth: int = 7) -> DataFrame:
-    return _fit_and_test(t, TREE_FEATURES, DecisionTreeRegressor(
-        featuresCol="features", labelCol="passes", maxDepth=max_depth, seed=SEED))
+def tree_model(rows: DataFrame, max_depth: int = 7) -> BoostedTrees:
+    return grow_forest(_keyed(rows, TREE_FEATURES), _inputs(TREE_FEATURES), trees=1, max_depth=max_depth, bootstrap=False,
+                       seed=SEED)
+
+
+def forest_model(rows: DataFrame, trees: int = 50, max_depth: int = 15) -> BoostedTrees:
+    return grow_forest(_keyed(rows, FOREST_FEATURES), _inputs(FOREST_FEATURES), trees=trees, max_depth=max_depth, seed=SEED)
+
 
+def _inputs(cols) -> list[str]:
+    return [f"_in_{c}" for c in cols]
 
-def forest_estimator(trees: int = 50, max_depth: int = 15):
-    return RandomForestRegressor(featuresCol="features", labelCol="passes", numTrees=trees,
-                                 maxDepth=max_depth, featureSubsetStrategy="all", seed=SEED)
+
+def _keyed(rows: DataFrame, cols) -> DataFrame:
+    return _zero_filled(rows, cols).select(F.col("cycle_id").alias("key"), F.col("passes").alias("label"), *_inputs(cols))
+
+
+def fit_tree(t: MineTables, max_depth: int = 7) -> DataFrame:
+    rows = stored(model_rows(t), "model-rows")
+    model = tree_model(rows.filter("split = 'train'"), max_depth)
+    return _predictions(model.predict(_zero_filled(rows.filter("split = 'test'"), TREE_FEATURES)))
 
 
 def fit_forest(t: MineTables) -> DataFrame:
-    return _fit_and_test(t, FOREST_FEATURES, forest_estimator())
+    rows = stored(model_rows(t), "model-rows")
+    model = forest_model(rows.filter("split = 'train'"))
+    return _predictions(model.predict(_zero_filled(rows.filter("split = 'test'"), FOREST_FEATURES)))
 
 
 def boosting_rows(rows: DataFrame, fold="0") -> DataFrame:
@@ -108,7 +119,7 @@ def boosting_rows(rows: DataFrame, fold="0") -> DataFrame:
         *[f"_in_{c}" for c in BOOSTED_FEATURES])
 
 
-BOOSTED_INPUTS = [f"_in_{c}" for c in BOOSTED_FEATURES]
+BOOSTED_INPUTS = _inputs(BOOSTED_FEATURES)
 
 
 def fit_boosted(t: MineTables, trees: int = 300) -> DataFrame:
@@ -119,9 +130,7 @@ def fit_boosted(t: MineTables, trees: int = 300) -> DataFrame:
 
 def tree_importance(t: MineTables, top_k: int = 40) -> DataFrame:
     """Impurity importance of the fitted forest's inputs, ranked, top ``top_k``."""
-    rows = _zero_filled(model_rows(t), FOREST_FEATURES)
-    model = _pipeline(FOREST_FEATURES, forest_estimator()).fit(rows.filter(F.col("split") == "train"))
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+    imp = forest_model(model_rows(t).filter("split = 'train'")).importances()
     spark = t.spark
     ranked = sorted(zip(FOREST_FEATURES, imp), key=lambda p: (-p[1], p[0]))[:top_k]
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
@@ -270,10 +279,16 @@ def _train_and_test(t: MineTables, cols, spec: NN.ModelSpec) -> DataFrame:
     return _predictions(scored)
 
 
+def support_vector_weights(rows: DataFrame) -> np.ndarray:
+    """Weights of the epsilon-insensitive model for scaled rows."""
+    return fit_insensitive(_zero_filled(rows, SVR_FEATURES), _inputs(SVR_FEATURES), "label", c=1.0, epsilon=0.1)
+
+
 def fit_linear_svr(t: MineTables) -> DataFrame:
-    spec = NN.ModelSpec(name="svr", kind="linear_svr", n_inputs=len(SVR_FEATURES), epochs=100,
-                        batch_size=32, learning_rate=0.01, epsilon=0.1, c=1.0, seed=SEED)
-    return _train_and_test(t, SVR_FEATURES, spec)
+    rows = scaled_rows(t, SVR_FEATURES)
+    weights = support_vector_weights(rows.filter("split = 'train'"))
+    test = _zero_filled(rows.filter("split = 'test'"), SVR_FEATURES)
+    return _predictions(test.withColumn("prediction", linear(_inputs(SVR_FEATURES), weights)))
 
 
 def fit_mlp(t: MineTables) -> DataFrame:
@@ -422,21 +437,21 @@ def compare_models(t: MineTables) -> DataFrame:
     spark = t.spark
     shared_root(spark)
     rows = stored(model_rows(t), "model-rows")
-    scored = []
-    mllib = {"linear": (LINEAR_FEATURES, linear_estimator()),
-             "tree": (TREE_FEATURES, DecisionTreeRegressor(featuresCol="features", labelCol="passes",
-                                                           maxDepth=7, seed=SEED)),
-             "forest": (FOREST_FEATURES, forest_estimator())}
-    for name, (cols, est) in mllib.items():
-        z = _zero_filled(rows, cols)
-        model = _pipeline(cols, est).fit(z.filter(F.col("split") == "train"))
-        scored.append(model.transform(z).select("cycle_id", "prediction", F.lit(name).alias("model")))
+    train = rows.filter("split = 'train'")
+
+    def named(predicted: DataFrame, name: str) -> DataFrame:
+        return predicted.select("cycle_id", "prediction", F.lit(name).alias("model"))
+
+    scored = [named(linear_model(train).transform(_zero_filled(rows, LINEAR_FEATURES)), "linear"),
+              named(tree_model(train).predict(_zero_filled(rows, TREE_FEATURES)), "tree"),
+              named(forest_model(train).predict(_zero_filled(rows, FOREST_FEATURES)), "forest")]
     (boosted,), _ = boost(boosting_rows(rows.filter("split = 'train'")), BOOSTED_INPUTS, [Setting()], seed=SEED)
-    scored.append(boosted.predict(_zero_filled(rows, BOOSTED_FEATURES))
-                  .select("cycle_id", "prediction", F.lit("boosted").alias("model")))
-    nets = {"linear_svr": (SVR_FEATURES, NN.ModelSpec(name="svr", kind="linear_svr", n_inputs=len(SVR_FEATURES),
-                                                      epochs=100, batch_size=32, learning_rate=0.01, seed=SEED)),
-            "mlp": (MLP_FEATURES, mlp_spec()),
+    scored.append(named(boosted.predict(_zero_filled(rows, BOOSTED_FEATURES)), "boosted"))
+    scaled = scaled_rows(t, SVR_FEATURES)
+    weights = support_vector_weights(scaled.filter("split = 'train'"))
+    scored.append(named(_zero_filled(scaled, SVR_FEATURES).withColumn("prediction", linear(_inputs(SVR_FEATURES), weights)),
+                        "linear_svr"))
+    nets = {"mlp": (MLP_FEATURES, mlp_spec()),
             "lstm": (LSTM_FEATURES, NN.ModelSpec(name="lstm", kind="lstm1", n_inputs=len(LSTM_FEATURES),
                                                  lstm_units=30, hidden=(60, 30, 15), epochs=50, batch_size=5,
                                                  seed=SEED))}
@@ -444,8 +459,7 @@ def compare_models(t: MineTables) -> DataFrame:
         sr = scaled_rows(t, cols)
         data = sr.withColumn("fold", F.when(F.col("split") == "train", 0).otherwise(1))
         theta = NN.ParallelTrainer(data, [spec], eval_fold=1, seed=SEED).fit()[spec.name]
-        scored.append(NN.predict(sr.select("cycle_id", "features"), spec, theta)
-                      .select("cycle_id", "prediction", F.lit(name).alias("model")))
+        scored.append(named(NN.predict(sr.select("cycle_id", "features"), spec, theta), name))
     allp = scored[0]
     for s in scored[1:]:
         allp = allp.unionByName(s)

@@ -7,8 +7,12 @@ through Catalyst's column pruning, the columns) it actually uses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from haulkit.session import stored
+
 FACT_TABLES = ("haul_cycles", "shovel_loads", "pass_sensors", "equipment_states")
 DIMENSION_TABLES = (
     "equipment", "state_catalog", "shifts", "road_nodes", "dump_sites",
@@ -43,6 +47,12 @@ class MineTables:
             self._cache[name] = self.spark.read.parquet(table_path(self.tables_dir, name))
         return self._cache[name]
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A small table that ``build`` makes of others, written once so that Spark plans with its real size."""
+        if name not in self._cache:
+            self._cache[name] = stored(build(), name)
+        return self._cache[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:
             return self.table(name)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from haulkit import jobs
 from haulkit.operators import neural as NN
-from haulkit.operators.boosting import BoostedTrees, Setting, boost
+from haulkit.operators.boosting import BoostedTrees, Setting, boost, fit_forest
+from haulkit.operators.support_vector import fit_insensitive
 from haulkit.plans import features as FT
 from haulkit.plans import modelling as MO
 from haulkit.sources.tables import MineTables
@@ -66,6 +67,63 @@ def test_boosted_trees_do_not_depend_on_partitions_or_on_where_nodes_are_cut(spa
     assert np.array_equal(one, loaded.predict(rows).orderBy("key").toPandas()["prediction"])
 
 
+def _made_up(spark, n=900):
+    rng = np.random.default_rng(3)
+    x = rng.random((n, 3))
+    y = np.rint(4 * x[:, 0] - 2 * x[:, 1] + 3 + rng.standard_t(3, n) / 2)
+    rows = [(i, float(b), *map(float, a), a.tolist(), i % 3) for i, (a, b) in enumerate(zip(x, y))]
+    return x, y, spark.createDataFrame(rows, "key long, label double, a double, b double, c double, features array<double>, fold int")
+
+
+def test_forest_depends_neither_on_partitions_nor_on_where_nodes_are_cut(spark):
+    x, y, rows = _made_up(spark)
+    one = fit_forest(rows.repartition(1), ["a", "b", "c"], trees=12, max_depth=6)
+    other = fit_forest(rows.repartition(7), ["a", "b", "c"], trees=12, max_depth=6, rows_per_task=60)
+    first, second = (np.array([r["prediction"] for r in m.predict(rows).orderBy("key").collect()]) for m in (one, other))
+    assert np.array_equal(first, second)
+    assert one.importances() == pytest.approx(other.importances(), abs=1e-12)
+    assert np.argmax(one.importances()) == 0 and sum(one.importances()) == pytest.approx(1)
+    assert ((first - y) ** 2).mean() < 0.5 * y.var()
+    assert len({tuple(t.value) for t in one.trees}) == 12  # every tree draws its own rows
+
+
+def test_one_tree_without_draws_is_the_mean_of_its_leaves(spark):
+    x, y, rows = _made_up(spark)
+    model = fit_forest(rows, ["a", "b", "c"], trees=1, max_depth=2, bootstrap=False)
+    found = rows.select("key").collect(), [r["prediction"] for r in model.predict(rows).orderBy("key").collect()]
+    for value in set(found[1]):
+        assert value == pytest.approx(y[np.array(found[1]) == value].mean(), abs=1e-5)
+    assert len(set(found[1])) == 4
+
+
+def test_insensitive_fit_reaches_the_least_objective_for_any_partitioning(spark):
+    x, y, rows = _made_up(spark)
+    weights = fit_insensitive(rows.repartition(1), ["a", "b", "c"], "label")
+    assert np.array_equal(weights, fit_insensitive(rows.repartition(7), ["a", "b", "c"], "label"))
+
+    def objective(w):
+        return w[:-1] @ w[:-1] / 2 + np.maximum(0, np.abs(x @ w[:-1] + w[-1] - y) - 0.1).sum()
+
+    rng = np.random.default_rng(0)
+    least = objective(weights)
+    assert least < 0.8 * objective(np.array([0, 0, 0, np.median(y)]))
+    assert all(objective(weights + rng.normal(0, s, 4)) > least * 0.999 for s in (0.3, 0.1, 0.03, 0.01) for _ in range(200))
+
+
+def test_network_trains_the_same_for_any_partitioning_and_with_merges_in_steps(spark, monkeypatch):
+    x, y, rows = _made_up(spark)
+    spec = NN.ModelSpec(name="n", kind="mlp", n_inputs=3, hidden=(8,), epochs=6, learning_rate=0.01)
+    thetas = [NN.ParallelTrainer(r, [spec], key="key", shards=9, eval_fold=2).fit()["n"]
+              for r in (rows.repartition(1), rows.repartition(5))]
+    assert np.array_equal(*thetas)
+    monkeypatch.setattr(NN, "FAN_IN", 2)  # nine copies are added up in four steps
+    trainer = NN.ParallelTrainer(rows, [spec], key="key", shards=9, eval_fold=2)
+    assert np.allclose(trainer.fit()["n"], thetas[0], atol=1e-9)
+    error, held = (NN.forward(spec, thetas[0], x) - y) ** 2, np.arange(len(y)) % 3 == 2
+    assert trainer.final_losses()["n"] == pytest.approx((error[~held].mean(), error[held].mean()))
+    assert trainer.history[-1]["n"][0] < trainer.history[0]["n"][0]
+
+
 def test_grid_search_laws(spark, sf001):
     rows = MO.grid_search(MineTables(spark, sf001), trees=(2, 4), depths=(2, 3)).collect()
     assert len(rows) == 8 and sum(r.best for r in rows) == 1
@@ -125,23 +183,22 @@ def test_tree_importance_laws(spark, sf001):
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
 
 
-@pytest.mark.parametrize("kind", ["mlp", "lstm1", "linear_svr"])
+@pytest.mark.parametrize("kind", ["mlp", "lstm1"])
 def test_gradients_match_finite_differences(kind):
     spec = NN.ModelSpec(name="g", kind=kind, n_inputs=4, hidden=(5, 3), lstm_units=6, seed=1)
     rng = np.random.default_rng(0)
     theta = NN.init_params(spec) + rng.normal(0, 0.3, size=NN.init_params(spec).shape)
     x = rng.normal(size=(7, 4))
     y = rng.normal(size=7)
-    if kind != "linear_svr":
-        grad = NN._loss_grad(spec, theta, x, y, 7)
-        h = 1e-6
-        for i in rng.choice(len(theta), size=10, replace=False):
-            tp, tm = theta.copy(), theta.copy()
-            tp[i] += h
-            tm[i] -= h
-            lp = ((NN.forward(spec, tp, x) - y) ** 2).mean()
-            lm = ((NN.forward(spec, tm, x) - y) ** 2).mean()
-            assert math.isclose(grad[i], (lp - lm) / (2 * h), rel_tol=1e-4, abs_tol=1e-6)
+    grad = NN._loss_grad(spec, theta, x, y)
+    h = 1e-6
+    for i in rng.choice(len(theta), size=10, replace=False):
+        tp, tm = theta.copy(), theta.copy()
+        tp[i] += h
+        tm[i] -= h
+        lp = ((NN.forward(spec, tp, x) - y) ** 2).mean()
+        lm = ((NN.forward(spec, tm, x) - y) ** 2).mean()
+        assert math.isclose(grad[i], (lp - lm) / (2 * h), rel_tol=1e-4, abs_tol=1e-6)
     dx = NN.input_gradients(spec, theta, x)
     h = 1e-6
     for j in range(4):
