@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,59 @@ def test_profile_clipped_keeps_rows_and_clips(spark, sf001, wide):
     assert q[0] >= r[0] and q[1] <= r[1]
 
 
+def cleaned_by_hand(wide, profile):
+    """The chain of one profile in pandas, for the columns compared below."""
+    d = wide.sort_values("id").reset_index(drop=True)
+    for c in ("tipodescargaidentifier", "has_block", "isspot"):
+        d[c] = d[c].where(d[c].notna(), d[c].dropna().mode().min())
+    for c in ("tiem_carga", "tiem_acarreo"):
+        d[c] = d[c].where(d[c].notna(), d[c].ffill() + pd.Timedelta("3s")) + pd.Timedelta("999ms")
+    unit = {"tonelajevims": 10, **({"efhcargado": 100, "distrealcargado": 100} if profile.convert_all_units else {})}
+
+    def number(c):
+        return d[c].astype(float).fillna(0) / unit.get(c, 1)
+
+    out = pd.DataFrame({
+        "cycle_id": d["id"], "truck_spotting": d["isspot"].astype(bool), "payload": number("tonelajevims"),
+        "bucket_capacity": number("capacidad_pes_carguio"), "loader_state": d["estado_carguio"], "load_start": d["tiem_carga"],
+        "payload_efficiency": 100 * number("tonelajevims") / number("tonelaje").replace(0, np.nan),
+        "elevation_change": (number("nivel_descarga") - number("nivel_locacion")).abs(),
+        "loaded_factor": (number("efhcargado") / number("distrealcargado").replace(0, np.nan)).fillna(0),
+        "gallons_used": (number("nivelcombuscargado") - number("nivelcombusdescargado")) / 100 * number("capacidadtanque_acarreo"),
+        "passes": [0 if x is None else len(x) for x in d["coord_x"]],
+        "pass_tonnes": [0 if x is None else np.nansum(np.array(x, float)) / 10 for x in d["tonelaje_pases"]],
+        "load_seconds": (d["tiem_acarreo"] - d["tiem_carga"]).dt.total_seconds()})
+    if profile.load_start_after:
+        site = out["load_start"].dt.tz_localize(None) - pd.Timedelta("5h")
+        out = out[site > profile.load_start_after]
+    if profile.min_passes is not None:
+        out = out[(out["payload"] > 150) & out["pass_tonnes"].between(180, 400) & (out["passes"] >= profile.min_passes)
+                  & ((out["bucket_capacity"] != 0) | (not profile.require_bucket))]
+    estimate = np.rint(out["payload"] / out["bucket_capacity"].replace(0, np.nan))
+    if profile.repair_passes:
+        out["passes"] = out["passes"].where(out["passes"] >= 4, estimate)
+    if profile.reconcile:
+        ready = (out["loader_state"] == "DELAY") & (out["passes"] != 0)
+        if profile.reconcile == "lenient":
+            ready |= out["loader_state"].notna() & (out["loader_state"] != "DELAY")
+        out["loader_state"] = out["loader_state"].mask(ready, "READY")
+        if profile.reconcile == "strict":
+            out = out[out["loader_state"] == "READY"]
+    if profile.clip_load_seconds:
+        q1, q3 = np.percentile(out["load_seconds"].dropna(), [25, 75])
+        out["load_seconds"] = out["load_seconds"].clip(np.rint(q1 - 1.5 * (q3 - q1)), np.rint(q3 + 1.5 * (q3 - q1)))
+    return out.drop(columns="load_start")
+
+
+@pytest.mark.parametrize("profile", [PR.PROFILE_TEXT, PR.PROFILE_TYPED, PR.PROFILE_CLIPPED], ids=lambda p: p.name)
+def test_profile_values(spark, wide, profile):
+    rows = PR._text_round_trip(spark, wide) if profile.text_input else wide
+    want = cleaned_by_hand(wide.toPandas(), profile)
+    got = PR.prepare_cycles(rows, profile, wide.schema).select(*want.columns).toPandas()
+    assert len(got) > 100
+    assert_frames_match(got, want, ["cycle_id"])
+
+
 def test_feature_table(spark, sf001):
     df = jobs.build_feature_table(spark, sf001)
     assert tuple(df.columns) == PR.FEATURE_TABLE_COLUMNS and len(df.columns) == 32
