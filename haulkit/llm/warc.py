@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from haulkit.llm.storage import read_table
 from haulkit.session import new_work_dir
 
-#: Bounds an archive file, which is read as a whole.
-RECORDS_PER_FILE = 2000
+#: Bounds of an archive file, which is read as a whole; a larger record has a file of its own.
+RECORDS_PER_FILE, BYTES_PER_FILE = 2000, 256 * 2 ** 20
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -56,6 +56,8 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
                    records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) below ``path``."""
     date = (captured or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    longest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 1
+    records_per_file = max(1, min(records_per_file, BYTES_PER_FILE // longest))
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", base32_sha1(F.encode("html", "UTF-8")))
     copies = (rows.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))

@@ -3,6 +3,7 @@
 import gzip
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from haulkit.llm.neighbours import nearest
 from haulkit.llm.url_rules import Rule, judge_urls
@@ -60,6 +61,15 @@ def test_damaged_gzip_members_are_skipped(spark, tmp_path):
     assert [(e.start, e.end) for e in entries if e.problem] == [(len(members[0]), len(members[0]) + len(members[1]))]
 
 
+def test_archives_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("haulkit.llm.warc.BYTES_PER_FILE", 10_000)
+    rows = [(i, None, "x" * (4000 if i == 7 else i), "x") for i in range(20)]
+    write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path / "small"))
+    found = read_archives(spark, str(tmp_path / "small")).select("archive", F.octet_length("payload").alias("n")).collect()
+    assert sorted(r["n"] for r in found) == sorted(len(r[2]) for r in rows)
+    assert len({r["archive"] for r in found}) >= 10
+
+
 def test_empty_archives(spark, tmp_path):
     path, _ = archive(tmp_path, spark, [])
     assert read_archives(spark, path).count() == 0
