@@ -369,59 +369,28 @@ def learning_curve(t: MineTables, epochs: int = 50) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Exported network and the model comparison.
 
-def export_network(spark: SparkSession, spec: NN.ModelSpec, theta: np.ndarray, name: str) -> str:
-    """Write a fitted ReLU network as an ONNX file under the shared folder; returns its path."""
-    from haulkit.sources.network_file import dense_relu_onnx
-
-    p = NN._unpack(spec, theta)
-    layers = [(p[f"w{k}"], p[f"b{k}"]) for k in range(len(spec.hidden))] + [(p["wout"], p["bout"])]
-    path = f"{new_work_dir(spark, 'models')}/{name}.onnx"
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
-    out.write(bytearray(dense_relu_onnx(layers)))
-    out.close()
-    return path
-
-
-def onnx_scorer(path: str, batch_size: int = 4096):
-    """A batch UDF that scores float32 feature arrays with an ONNX file (loaded once per worker)."""
-    from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql.types import DoubleType
-
-    def make_predict():
-        import onnxruntime as ort
-        local = path[len("file:"):] if path.startswith("file:") else path
-        session = ort.InferenceSession(local, providers=["CPUExecutionProvider"])
-        name = session.get_inputs()[0].name
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            return session.run(None, {name: x.astype(np.float32)})[0][:, 0].astype(np.float64)
-        return predict
-
-    return predict_batch_udf(make_predict, return_type=DoubleType(), batch_size=batch_size,
-                             input_tensor_shapes=[[len(MLP_FEATURES)]])
+def load_network(spark: SparkSession, path: str) -> tuple[NN.ModelSpec, np.ndarray]:
+    """A network that ``save_network`` stored."""
+    row = spark.read.parquet(path).first()
+    spec = json.loads(row.spec)
+    return NN.ModelSpec(**spec | {"hidden": tuple(spec["hidden"])}), np.array(row.theta)
 
 
 def score_exported_network(t: MineTables) -> DataFrame:
-    """Fit the network, export it as an ONNX file, score every training row from the file.
+    """Fit the network, export it, and score every training row with the export on float32 inputs.
 
-    ``in_spark`` is the same network scored in Spark in double precision, so
-    the export can be checked row by row.
+    ``in_spark`` is the fitted network on the unrounded inputs, so the export can be
+    checked row by row.
     """
     rows = scaled_rows(t, MLP_FEATURES)
     shared_root(t.spark)
     spec = mlp_spec()
     data = rows.withColumn("fold", F.when(F.col("split") == "train", 0).otherwise(1))
     theta = NN.ParallelTrainer(data, [spec], eval_fold=1, seed=SEED).fit()[spec.name]
-    path = export_network(t.spark, spec, theta, "pass_network")
-    scorer = onnx_scorer(path)
-    base = rows.select("cycle_id", "passes", "features")
-    scored = NN.predict(base, spec, theta, out="in_spark")
-    return scored.select("cycle_id", "passes",
-                         scorer(F.col("features").cast("array<float>")).alias("prediction"),
-                         "in_spark").withColumn("rounded", round_to_long("prediction"))
+    exported = load_network(t.spark, save_network(t.spark, spec, theta, "pass_network"))
+    fitted = NN.predict(rows.select("cycle_id", "passes", "features"), spec, theta, out="in_spark")
+    scored = NN.predict(fitted.withColumn("features", F.col("features").cast("array<float>")), *exported)
+    return scored.select("cycle_id", "passes", "prediction", "in_spark").withColumn("rounded", round_to_long("prediction"))
 
 
 COMPARED_MODELS = ("linear", "tree", "forest", "boosted", "linear_svr", "mlp", "lstm")
