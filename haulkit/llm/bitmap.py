@@ -27,11 +27,23 @@ def bitmap(keys: DataFrame, key: str) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
 
 
+def _bit(bits: str, place: Column) -> Column:
+    """Whether ``bits`` has the bit of that place."""
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("long")) != 0
+
+
 def possible(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """``rows`` without most of those whose long ``key`` is not in ``keys``, a table with the same column."""
     slot = _slot(F.col(key))
     parts = F.broadcast(bitmap(keys, key).toDF("_part", "_bits"))  # 8 MiB at most
-    place = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
     return (rows.join(parts, F.bitmap_bucket_number(slot) == F.col("_part"))
-            .filter(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("long")) != 0).drop("_part", "_bits"))
+            .filter(_bit("_bits", F.bitmap_bit_position(slot))).drop("_part", "_bits"))
+
+
+def marked(rows: DataFrame, key: str, keys: DataFrame, mark: str) -> DataFrame:
+    """``rows`` with a column ``mark``: false only if the long ``key`` is surely not in ``keys``."""
+    slot = _slot(F.col(key))
+    parts = F.broadcast(bitmap(keys, key).toDF("_part", "_bits"))  # 8 MiB at most
+    return (rows.join(parts, F.bitmap_bucket_number(slot) == F.col("_part"), "left")
+            .withColumn(mark, F.coalesce(_bit("_bits", F.bitmap_bit_position(slot)), F.lit(False))).drop("_part", "_bits"))

@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkit.llm.storage import read_table
+from haulkit.llm.bitmap import marked
+from haulkit.llm.storage import keep, read_table
 from haulkit.session import new_work_dir
 
 #: Bounds of an archive file, which is read as a whole; a larger record has a file of its own.
@@ -60,9 +61,11 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
     records_per_file = max(1, min(records_per_file, BYTES_PER_FILE // longest))
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", base32_sha1(F.encode("html", "UTF-8")))
-    copies = (rows.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
-              .filter("n > 1").select(F.col("digest").alias("of"), "keeper"))
-    rows = rows.join(copies, F.col("digest") == F.col("of"), "left")
+    copies = keep(rows.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
+                  .filter("n > 1").select(F.xxhash64("digest").alias("key"), F.col("digest").alias("of"), "keeper"), "copies")
+    rows = marked(rows.withColumn("key", F.xxhash64("digest")), "key", copies, "shared").drop("key")
+    rows = (rows.filter("shared").join(copies.drop("key"), F.col("digest") == F.col("of"), "left")
+            .unionByName(rows.filter("not shared"), allowMissingColumns=True))  # payloads without copies are not shuffled
     revisit = F.col("of").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("keeper"))
 
     def header(name: str, value: Column) -> Column:
