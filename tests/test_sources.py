@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from haulkit.operators.ranking import preview, sort_by_time, top_k
@@ -39,6 +40,33 @@ def test_csv_parquet_and_table_round_trips(spark):
     assert io.read_table(spark, f"{work}/t", "parquet").count() == 3
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_files_are_split_between_records(spark, line_end):
+    work = tempfile.mkdtemp(prefix="haulkit-csv-")
+    # Made-up texts: line breaks, quotes and commas inside fields, and one field longer than several splits.
+    texts = ["plain", "two\nlines", 'says "no"', '"', '\n"\n\n,"', "", None, " padded ", "é,\n\n"]
+    rows = [(str(i), texts[i % len(texts)], str(i * 7)) for i in range(6000)]
+    rows[3000] = ("3000", 'long "line"\n' * 15000, "x")
+    for part in range(2):
+        with open(f"{work}/part-{part}.csv", "w", encoding="utf-8", newline="") as out:
+            for row in [("id", "a text", "n"), *rows[part::2]]:
+                fields = ["" if v is None else '"' + v.replace('"', '""').replace("\n", line_end) + '"' for v in row]
+                out.write(",".join(fields) + line_end + line_end * (row[0] == "40"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(work).rdd.getNumPartitions() > 10
+        split = io.read_csv(spark, work, whole_file_bytes=0)
+        assert split.columns == ["id", "a text", "n"]
+        got = sorted(map(tuple, split.collect()), key=lambda r: int(r[0]))
+        typed = io.read_csv(spark, work, "id long, txt string, n string", whole_file_bytes=0)
+        assert typed.agg(F.sum("id")).first()[0] == sum(range(6000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == rows
+    assert sorted(map(tuple, io.read_csv(spark, work).collect()), key=lambda r: int(r[0])) == rows
+
+
 def test_append_goes_to_a_third_location(spark):
     work = tempfile.mkdtemp(prefix="haulkit-append-")
     spark.createDataFrame([(1, 1.0)], "id long, x double").write.parquet(f"{work}/old")
