@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from haulkit.functions import measures as M
 from haulkit.functions import parsing as P
 from haulkit.functions.timestamps import seconds_between
+from haulkit.operators.joins import left_join_spreading_nulls
 from haulkit.operators.versions import latest_version, live_rows, one_per_row_key
 from haulkit.sources.tables import MineTables
 
@@ -104,7 +105,7 @@ def cycle_pass_facts_frame(t: MineTables, extra: Sequence[str] = (), where: Colu
 
 def with_shovel_record(cycles: DataFrame, t: MineTables) -> DataFrame:
     """Left-join each cycle's current live shovel record on ``id_palas``."""
-    return cycles.join(shovel_records(t), "id_palas", "left")
+    return left_join_spreading_nulls(cycles, shovel_records(t), "id_palas", "cycle_id")
 
 
 def state_codes(t: MineTables) -> DataFrame:
