@@ -8,6 +8,10 @@ probability that it has of the number's count.  The counts of all words stay in
 a table, however many there are.  A number is predicted in two steps, its class
 and then its place in the class, which keeps the network fast.
 
+The more words the documents hold, the more of them get numbers of their own, and
+the more numbers the others share: both grow with the cube root of the word count.
+The copies of the network that tasks exchange thus stay small beside the documents.
+
 Word counts and training cover all documents.  Every task trains a copy of the
 network to predict each word of its own documents once; the copies are averaged,
 weighted by how many words they saw; further rounds go on from there.
@@ -22,6 +26,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain, compress
+from math import ceil, sqrt
 from zlib import crc32
 
 import numpy as np
@@ -32,10 +37,10 @@ from pyspark.sql import functions as F
 
 from haulkit.llm.storage import keep, read_table
 
+#: Classes of a network for few documents; there are as many numbers as the square of the classes.
 CLASSES = 32
-WORDS = CLASSES * CLASSES
-#: Numbers shared by the words that have none of their own; the last number stands for the outside of a text.
-ENDINGS = 127
+#: Numbers for each unit of the cube root of the word count.
+GROWTH = 4
 SIDES = (-2, -1, 1, 2)
 WIDTH = 32
 #: How often training predicts every word.
@@ -44,20 +49,32 @@ RATE = 0.15
 BATCH = 1024
 #: Words whose numbers a task remembers.
 REMEMBERED = 500_000
-#: Partial sums of the copies that reach the driver, whatever the number of tasks.
-PARTS = 16
+
+
+def classes_for(words: int) -> int:
+    """Classes of the network for documents that hold ``words`` words in all."""
+    return max(CLASSES, ceil(sqrt(GROWTH * words ** (1 / 3))))
 
 
 class WordNumbers(dict):
-    """Numbers of the frequent words; others are numbered by their last two letters."""
+    """Numbers of the frequent words; others are numbered by their last two letters.
+
+    An eighth of all numbers is shared; the last one stands for the outside of a text.
+    """
 
     #: (word, count) of all words.
     counts: DataFrame | None = None
     #: Logarithm of each shared number's count; 0 for the numbers of single words.
     log_totals: np.ndarray | None = None
 
+    def __init__(self, numbers: dict[str, int], classes: int = CLASSES):
+        super().__init__(numbers)
+        self.classes, self.outside = classes, classes ** 2 - 1
+        self.endings = classes ** 2 // 8 - 1
+        self.first_shared = self.outside - self.endings
+
     def __missing__(self, word: str) -> int:
-        number = WORDS - 2 - crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+        number = self.outside - 1 - crc32(word[-2:].encode("utf-8", "replace")) % self.endings
         if len(self) < REMEMBERED:
             self[word] = number
         return number
@@ -71,7 +88,7 @@ def number_words(words: list[list[str]], numbers: WordNumbers) -> tuple[np.ndarr
     """All words' numbers with two outsiders after each text, and where each text begins."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     starts = max(SIDES) + np.concatenate([[0], np.cumsum(sizes + max(SIDES))])
-    numbered = np.full(starts[-1], WORDS - 1, np.int32)
+    numbered = np.full(starts[-1], numbers.outside, np.int32)
     inside = positions(starts)[0]
     numbered[inside] = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int32, len(inside))
     return numbered, starts
@@ -87,19 +104,19 @@ def positions(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Network:
     """Parameters in one array, so that copies can be added up."""
 
-    SHAPES = ((len(SIDES) * WORDS, WIDTH), (1, WIDTH), (WIDTH, CLASSES), (CLASSES, WIDTH), (WIDTH, CLASSES), (2, CLASSES))
-
-    def __init__(self, values: np.ndarray | None = None):
-        sizes = [a * b for a, b in self.SHAPES]
+    def __init__(self, classes: int = CLASSES, values: np.ndarray | None = None):
+        self.classes = classes
+        shapes = ((len(SIDES) * classes ** 2, WIDTH), (1, WIDTH), (WIDTH, classes), (classes, WIDTH), (WIDTH, classes), (2, classes))
+        sizes = [a * b for a, b in shapes]
         if values is None:
             values = np.random.default_rng(1).normal(0, 0.1, sum(sizes)).astype(np.float32)
         self.values = values
         ends = np.cumsum(sizes)
         (self.around, self.bias, self.to_class, self.of_class, self.to_place, self.base) = (
-            values[e - s:e].reshape(shape) for e, s, shape in zip(ends, sizes, self.SHAPES, strict=True))
+            values[e - s:e].reshape(shape) for e, s, shape in zip(ends, sizes, shapes, strict=True))
         # Squared slopes so far: steps get smaller where there were many or large ones.
         (self.seen_around, self.seen_bias, self.seen_class, self.seen_of, self.seen_place, self.seen_base) = (
-            np.full(shape, 1e-8, np.float32) for shape in self.SHAPES)
+            np.full(shape, 1e-8, np.float32) for shape in shapes)
 
     @staticmethod
     def _shares(logits: np.ndarray) -> np.ndarray:
@@ -110,13 +127,13 @@ class Network:
         return shares
 
     def _forward(self, words: np.ndarray, at: np.ndarray) -> tuple:
-        near = [words[at + side] + i * WORDS for i, side in enumerate(SIDES)]
+        near = [words[at + side] + i * self.classes ** 2 for i, side in enumerate(SIDES)]
         context = self.around.take(near[0], 0)
         for n in near[1:]:
             context += self.around.take(n, 0)
         context += self.bias
         np.maximum(0, context, out=context)
-        group, place = np.divmod(words[at], CLASSES)
+        group, place = np.divmod(words[at], self.classes)
         inner = self.of_class.take(group, 0)
         inner += context
         np.maximum(0, inner, out=inner)
@@ -151,7 +168,7 @@ class Network:
     @staticmethod
     def _step(values: np.ndarray, seen: np.ndarray, rows: np.ndarray, changes: np.ndarray, rate: float) -> None:
         """Sum ``changes`` by their rows of ``values`` and follow them."""
-        order = np.argsort(rows.astype(np.int16), kind="stable")  # short numbers are sorted much faster
+        order = np.argsort(rows.astype(np.min_scalar_type(len(values))), kind="stable")  # short numbers are sorted much faster
         rows = rows[order]
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         used, change = rows[starts], np.add.reduceat(changes.take(order, 0), starts)
@@ -176,12 +193,15 @@ def count_words(docs: DataFrame) -> DataFrame:
 def frequent_words(docs: DataFrame) -> WordNumbers:
     """Numbers for the most frequent words of all documents, the most frequent first, and the counts of all words."""
     counts = count_words(docs)
-    top = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(WORDS - 1 - ENDINGS).collect()]
-    numbers = WordNumbers({word: i for i, word in enumerate(top)})
-    numbers.counts, numbers.log_totals = counts, np.zeros(WORDS)
+    classes = classes_for(counts.agg(F.sum("count")).first()[0] or 0)
+    numbers = WordNumbers({}, classes)
+    top = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(numbers.first_shared).collect()]
+    numbers.update({word: i for i, word in enumerate(top)})
+    numbers.counts, numbers.log_totals = counts, np.zeros(classes ** 2)
     ending = F.expr("right(word, 2)").alias("ending")
-    number = (WORDS - 2 - F.crc32(F.col("ending").cast("binary")) % ENDINGS).alias("number")
-    shared = counts.filter(~F.col("word").isin(top)).select(ending, "count").select(number, "count")
+    number = (numbers.outside - 1 - F.crc32(F.col("ending").cast("binary")) % numbers.endings).alias("number")
+    own = counts.sparkSession.createDataFrame([(word,) for word in top], "word string")
+    shared = counts.join(own, "word", "left_anti").select(ending, "count").select(number, "count")
     for row in shared.groupBy("number").agg(F.sum("count").alias("total")).collect():
         numbers.log_totals[row["number"]] = np.log(row["total"])
     return numbers
@@ -189,13 +209,13 @@ def frequent_words(docs: DataFrame) -> WordNumbers:
 
 def train(docs: DataFrame, numbers: WordNumbers, rounds: int = ROUNDS) -> Network:
     """The network after ``rounds`` of training on all of ``docs``."""
-    spark, network = docs.sparkSession, Network()
+    spark, classes, network = docs.sparkSession, numbers.classes, Network(numbers.classes)
     for turn in range(rounds):
         start = spark.sparkContext.broadcast((dict(numbers), network.values))
 
         def learn(batches: Iterable[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             known, values = start.value
-            known, own, seen = WordNumbers(known), Network(values.copy()), 0
+            known, own, seen = WordNumbers(known, classes), Network(classes, values.copy()), 0
             for batch in batches:
                 for begin in range(0, batch.num_rows, 500):
                     words, starts = number_words(split_words(batch["text"].slice(begin, 500).to_pylist()), known)
@@ -219,11 +239,12 @@ def train(docs: DataFrame, numbers: WordNumbers, rounds: int = ROUNDS) -> Networ
                 yield pa.RecordBatch.from_pydict({"weight": [weight], "total": [total.tobytes()]})
 
         kind = "weight double, total binary"
-        sums = docs.select("text").mapInArrow(learn, kind).repartition(PARTS).mapInArrow(add, kind).collect()
-        if not sums:
+        # Every executor core adds up its share of the copies, then one task the few sums.
+        sums = docs.select("text").mapInArrow(learn, kind).repartition(spark.sparkContext.defaultParallelism).mapInArrow(add, kind)
+        total = sums.repartition(1).mapInArrow(add, kind).first()
+        if total is None:
             break
-        mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["weight"] for r in sums)
-        network = Network(mean.astype(np.float32))
+        network = Network(classes, (np.frombuffer(total["total"]) / total["weight"]).astype(np.float32))
     return network
 
 
@@ -234,11 +255,12 @@ def score_likelihood(docs: DataFrame, network: Network, numbers: WordNumbers) ->
     word without a number of its own, so the join grows with the blocks' distinct
     words instead of with all words.
     """
+    classes = numbers.classes
     shared = docs.sparkSession.sparkContext.broadcast((dict(numbers), network.values, numbers.log_totals))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values, log_totals = shared.value
-        known, own = WordNumbers(known), Network(values)
+        known, own = WordNumbers(known, classes), Network(classes, values)
         for turn, batch in enumerate(batches):
             totals, counts, asked = [np.zeros(0)], [np.zeros(0, np.int64)], []
             rare_counts = [np.zeros(0, np.int64)]
@@ -248,7 +270,7 @@ def score_likelihood(docs: DataFrame, network: Network, numbers: WordNumbers) ->
                 at, text = positions(starts)
                 logs = [own.log_likelihood(words, at[i:i + BATCH]) for i in range(0, len(at), BATCH)]
                 logs = np.concatenate([*logs, np.zeros(0)]) - log_totals[words[at]]
-                rare = words[at] >= WORDS - 1 - ENDINGS
+                rare = words[at] >= known.first_shared
                 totals.append(np.bincount(text, logs, len(split)).astype(float))
                 counts.append(np.bincount(text, minlength=len(split)))
                 rare_counts.append(np.bincount(text[rare], minlength=len(split)))

@@ -12,7 +12,7 @@ from haulkit.llm.components import connected_components
 from haulkit.llm.decontaminate import find_leaks
 from haulkit.llm.line_dedup import drop_boilerplate
 from haulkit.llm.near_duplicates import near_duplicate_classes, occurrences, overlaps, signatures
-from haulkit.llm.pseudo_likelihood import Network, WordNumbers, frequent_words, score_likelihood, train
+from haulkit.llm.pseudo_likelihood import Network, WordNumbers, classes_for, frequent_words, score_likelihood, train
 from haulkit.llm.quality import good_probability, score_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, host string, position int"
@@ -279,6 +279,18 @@ def test_every_word_is_learned(spark):
         assert not np.array_equal(learned.values, Network().values)
 
 
+def test_more_words_get_numbers_of_their_own_in_a_larger_collection(spark, monkeypatch):
+    assert classes_for(0) == classes_for(10 ** 6) < classes_for(10 ** 9) < classes_for(10 ** 12)
+    docs = documents(spark, [" ".join(f"word{i}" for i in range(3000))] * 2 + ["word1 rare", None])
+    few = frequent_words(docs)
+    monkeypatch.setattr("haulkit.llm.pseudo_likelihood.GROWTH", 200)  # stands for many more documents
+    many = frequent_words(docs)
+    assert len(many) > 3 * len(few) and many.classes > few.classes
+    scores = score_likelihood(docs, train(docs, many), many).orderBy("doc_id").collect()
+    assert [r["words"] for r in scores] == [3000, 3000, 2, 0]
+    assert all(np.isfinite(r["log_likelihood"]) for r in scores) and scores[0]["log_likelihood"] < 0
+
+
 def test_rare_words_are_scored_by_their_own_counts(spark):
     frequent = " ".join(f"word{i}" for i in range(1000))
     docs = documents(spark, [frequent] * 9 + ["karo " * 8, "zuro"])
