@@ -131,7 +131,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     asks = words.select("word").mapInArrow(run, "key long, word string")
     others = words.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return asks.join(others, (asks["key"] == others["key"]) & (F.levenshtein("word", "other", 1) == 1)).drop("key")
+    # A word asks for many keys, which Spark's size estimate does not know: it would send them all to the driver.
+    return asks.join(others.hint("merge"), (asks["key"] == others["key"]) & (F.levenshtein("word", "other", 1) == 1)).drop("key")
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from haulkit.llm.chat import escape, format_conversations, learned_text, read_turns, spoken, unescape
 from haulkit.llm.fill_in_middle import CharacterIndex, fill_in_middle, original_text
-from haulkit.llm.spelling import count_words, group_spellings, neighbour_keys, keys_of, reduce_words
+from haulkit.llm.spelling import count_words, group_spellings, near_words, neighbour_keys, keys_of, reduce_words
+from haulkit.llm.storage import keep
 
 TEXTS = "doc_id long, text string, n long, word string"
 
@@ -65,6 +66,13 @@ def test_spellings_equal_a_comparison_of_all_words(spark):
     assert sum(row["form"] is not None for row in rows) > 20
 
 
+def test_keys_of_near_words_are_not_sent_to_the_driver(spark, capsys):
+    words = spark.createDataFrame([(1, "spelling", 3), (2, "speling", 3)], "key long, word string, n long")
+    near_words(keep(words, "vocabulary")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_no_words(spark):
     assert group_spellings(count_words(texts(spark, []))).count() == 0
     assert group_spellings(count_words(texts(spark, [None, "", "abcd abcd abcd"]))).count() == 0
