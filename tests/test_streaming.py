@@ -50,3 +50,16 @@ def test_restarted_stream_keeps_its_scale(spark, sf001, tmp_path):
         S.encode_scale_stream(spark, str(tables), str(tmp_path / "rows"), str(tmp_path / "checkpoint"))
     longest = spark.read.parquet(str(tmp_path / "rows")).groupBy(F.col("cycle_id") % 2).agg(F.max("load_seconds"))
     assert sorted(r[1] > 1 for r in longest.collect()) == [False, True]
+
+
+def test_waiting_files_are_one_batch(spark, sf001, tmp_path):
+    """Every batch reads the static tables anew, so the number of files must not set the number of batches."""
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in os.listdir(sf001):
+        if name != "haul_cycles.parquet":
+            os.symlink(os.path.join(sf001, name), tables / name)
+    spark.read.parquet(f"{sf001}/haul_cycles.parquet").repartition(3).write.parquet(str(tables / "haul_cycles.parquet"))
+    S.encode_scale_stream(spark, str(tables), str(tmp_path / "rows"), str(tmp_path / "checkpoint"))
+    assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == FT.training_rows(MineTables(spark, sf001)).count()
