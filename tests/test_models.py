@@ -223,3 +223,22 @@ def test_gradient_importance_laws(spark, sf001):
     assert len(rows) == len(MO.MLP_FEATURES)
     assert all(r.importance >= 0 for r in rows)
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("optimizer", ["adam", "rmsprop"])
+def test_networks_trained_side_by_side_equal_networks_trained_alone(optimizer):
+    draw = np.random.default_rng(5)
+    x, y = draw.random((60, 3)), draw.random(60)
+    specs = [NN.ModelSpec(f"m{i}", "mlp", 3, hidden=(4, 3), batch_size=7, optimizer=optimizer) for i in range(3)]
+    orders = [draw.permutation(60)[:n] for n in (60, 0, 37)]
+
+    def begun():
+        return [NN._Copy(theta, np.zeros_like(theta), np.zeros_like(theta)) for theta in map(NN.init_params, specs)]
+
+    together, alone = begun(), begun()
+    NN._train(specs[0], together, x, y, orders)
+    for copy, spec, rows in zip(alone, specs, orders, strict=True):
+        NN._train(spec, [copy], x, y, [rows])
+    for a, b in zip(together, alone, strict=True):
+        assert a.steps == b.steps
+        np.testing.assert_allclose(a.theta, b.theta, rtol=1e-9)
