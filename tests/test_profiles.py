@@ -147,3 +147,16 @@ def test_exported_network_scores_like_spark(spark, sf001):
     pdf = jobs.score_exported_network(spark, sf001).toPandas()
     assert pdf["prediction"].notna().all()
     assert ((pdf["prediction"] - pdf["in_spark"]).abs() <= 1e-4 * pdf["in_spark"].abs().clip(lower=1)).all()
+
+
+def test_quartiles_of_the_clipped_profile_read_written_rows(spark, sf001, monkeypatch):
+    """Otherwise each of their passes cleans the whole extract again."""
+    read = []
+
+    def noted(df, columns, quartiles=PR.prof.exact_quartiles):
+        read.extend(df.inputFiles())
+        return quartiles(df, columns)
+
+    monkeypatch.setattr(PR.prof, "exact_quartiles", noted)
+    assert jobs.prepare_cycles_clipped(spark, sf001).count() > 0
+    assert read and all("/unclipped-" in path for path in read)
