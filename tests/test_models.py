@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulkit import jobs
+from haulkit.operators import boosting as BT
 from haulkit.operators import neural as NN
 from haulkit.operators.boosting import BoostedTrees, Setting, boost, fit_forest
 from haulkit.operators.support_vector import fit_insensitive
@@ -67,6 +68,20 @@ def test_boosted_trees_do_not_depend_on_partitions_or_on_where_nodes_are_cut(spa
     assert np.array_equal(one, loaded.predict(rows).orderBy("key").toPandas()["prediction"])
 
 
+def test_rows_in_blocks_keep_their_values_and_are_drawn_as_spark_draws_them(spark):
+    rows = spark.range(500).select(F.xxhash64("id", F.lit(42)).alias("key"), (F.col("id") % 3).cast("int").alias("fold"),
+                                   (F.col("id") / 7).alias("label"), (F.col("id") % 50).cast("double").alias("a"))
+    blocks = BT._in_blocks(rows, ["a"], [np.array([10.0, 20.0])], 500, [1.5, 2.5]).toArrow()
+    assert blocks.num_rows < 50
+    opened = list(BT._opened(blocks.to_batches()))
+    found = {key: line for b in opened for key, *line in zip(b["key"], b["fold"], b["label"], b["bins"][:, 0], strict=True)}
+    assert found == {r.key: [r.fold, r.label, (r.a > 10) + (r.a > 20)] for r in rows.collect()}
+    assert all((b["scores"] == [1.5, 2.5]).all() for b in opened)
+    drawn = spark.range(500).filter(F.pmod(F.xxhash64("id", F.lit(42), F.lit(7)), F.lit(10_000)) < 7_000)
+    assert {key for b in opened for key in b["key"][BT._drawn(b["key"], 7, 0.7)]} == {
+        r[0] for r in drawn.select(F.xxhash64("id", F.lit(42))).collect()}
+
+
 def _made_up(spark, n=900):
     rng = np.random.default_rng(3)
     x = rng.random((n, 3))
