@@ -134,6 +134,9 @@ def test_network_trains_the_same_for_any_partitioning_and_with_merges_in_steps(s
     monkeypatch.setattr(NN, "FAN_IN", 2)  # nine copies are added up in four steps
     trainer = NN.ParallelTrainer(rows, [spec], key="key", shards=9, eval_fold=2)
     assert np.allclose(trainer.fit()["n"], thetas[0], atol=1e-9)
+    several = NN.ParallelTrainer(rows, [spec], key="key", shards=9, eval_fold=2, at_once=4)
+    assert several.data.rdd.getNumPartitions() == 3
+    assert np.allclose(several.fit()["n"], thetas[0], atol=1e-9)
     error, held = (NN.forward(spec, thetas[0], x) - y) ** 2, np.arange(len(y)) % 3 == 2
     assert trainer.final_losses()["n"] == pytest.approx((error[~held].mean(), error[held].mean()))
     assert trainer.history[-1]["n"][0] < trainer.history[0]["n"][0]
