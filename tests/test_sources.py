@@ -67,6 +67,16 @@ def test_large_csv_files_are_split_between_records(spark, line_end):
     assert sorted(map(tuple, io.read_csv(spark, work).collect()), key=lambda r: int(r[0])) == rows
 
 
+def test_compressed_csv_is_cut_into_files_and_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(io, "COMPRESSED_ROWS", 100)
+    # Made-up rows; the text holds line breaks, an empty string and nulls.
+    df = spark.range(0, 950, 1, 1).selectExpr("cast(id as string) id", "element_at(array('a\\nb', '', null), int(id % 3) + 1) txt")
+    io.write_csv(df, str(tmp_path / "csv"), compression="gzip")
+    assert len(list((tmp_path / "csv").glob("*.gz"))) == 10
+    back = io.read_csv(spark, str(tmp_path / "csv"), whole_file_bytes=0)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
 def test_append_goes_to_a_third_location(spark):
     work = tempfile.mkdtemp(prefix="haulkit-append-")
     spark.createDataFrame([(1, 1.0)], "id long, x double").write.parquet(f"{work}/old")
