@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from haulkit import jobs
 from haulkit.plans import features as FT
+from haulkit.plans.core import cycle_pass_facts_frame
+from haulkit.plans.modelling import save_linear_model
 from haulkit.sources.tables import MineTables
 from haulkit.streaming import cycles as S
 from tests.oracle import assert_frames_match
@@ -63,3 +65,13 @@ def test_waiting_files_are_one_batch(spark, sf001, tmp_path):
     S.encode_scale_stream(spark, str(tables), str(tmp_path / "rows"), str(tmp_path / "checkpoint"))
     assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
     assert spark.read.parquet(str(tmp_path / "rows")).count() == FT.training_rows(MineTables(spark, sf001)).count()
+
+
+def test_stream_remembers_only_scored_cycles(spark, sf001, tmp_path):
+    """What a stream keeps of each cycle grows for ever, so cycles without a score must leave nothing behind."""
+    model = save_linear_model(MineTables(spark, sf001))
+    S.score_stream(spark, sf001, model, str(tmp_path / "scores"), str(tmp_path / "checkpoint"))
+    kept = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count()
+    loads = cycle_pass_facts_frame(MineTables(spark, sf001), ["tonelajevims"]).filter(
+        "tonelajevims > 1500 and not isnan(tonelajevims) and passes >= 4 and pass_tonnes between 180 and 400").count()
+    assert kept == loads
