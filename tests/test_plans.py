@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from haulkit import jobs
+from haulkit.plans.extract import haul_cycle_frame
+from haulkit.sources.tables import MineTables
 
 DATA_JOBS = ["fleet_valid_load_totals", "valid_loads", "cycle_site_lookup", "cycle_route_nodes",
              "truck_ready_times", "shovel_cycle_extract", "truck_state_at_load", "fill_cycle_timestamps",
@@ -58,3 +60,22 @@ def test_fleet_is_broadcast_and_cycles_are_not(spark, sf001, limit):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     joins = [line for line in plan.split("\n") if "Join [loader_id" in line]
     assert joins and all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
+
+
+def test_extract_shuffles_whole_cycles_once(spark, sf001):
+    """Cycles are the widest rows, so only narrow tables may be dealt out by other keys on their way to them."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # as if the facts were large
+    try:
+        lines = _plan(haul_cycle_frame(MineTables(spark, sf001))).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    wide = [i for i, line in enumerate(lines) if "FileScan" in line and "more fields" in line]
+    assert wide
+    for scan in wide:
+        above, at = [], depth[scan]
+        for i in reversed(range(scan)):
+            if depth[i] < at:
+                above, at = [*above, lines[i]], depth[i]
+        assert sum("Exchange hashpartitioning" in line for line in above) == 1
