@@ -260,3 +260,13 @@ def test_networks_trained_side_by_side_equal_networks_trained_alone(optimizer):
     for a, b in zip(together, alone, strict=True):
         assert a.steps == b.steps
         np.testing.assert_allclose(a.theta, b.theta, rtol=1e-9)
+
+
+def test_only_the_smaller_side_of_a_cut_is_counted(monkeypatch):
+    draw, counted = np.random.default_rng(5), []
+    histograms = BT._histograms
+    monkeypatch.setattr(BT, "_histograms", lambda bins, *rest: counted.append(len(bins)) or histograms(bins, *rest))
+    bins = draw.integers(0, 32, (4000, 3)).astype(np.uint8)
+    residual = (bins.sum(1).astype(np.int64) + draw.integers(0, 9, 4000)) * BT.UNIT
+    BT._grow(bins, residual, 7, 1.0)
+    assert sum(counted) <= 4000 + 6 * 2000
