@@ -262,6 +262,18 @@ def test_networks_trained_side_by_side_equal_networks_trained_alone(optimizer):
         np.testing.assert_allclose(a.theta, b.theta, rtol=1e-9)
 
 
+def test_steps_of_a_network_change_its_parameters_in_place(monkeypatch):
+    """Taking the parameters apart in every step costs more than the step."""
+    draw, unpacked = np.random.default_rng(5), []
+    unpack = NN._unpack
+    monkeypatch.setattr(NN, "_unpack", lambda *given: unpacked.append(1) or unpack(*given))
+    spec = NN.ModelSpec("m", "mlp", 3, hidden=(4, 3), batch_size=5)
+    theta = NN.init_params(spec)
+    copy = NN._Copy(theta, np.zeros_like(theta), np.zeros_like(theta))
+    NN._train(spec, [copy], draw.random((500, 3)), draw.random(500), [np.arange(500)])
+    assert copy.steps == 100 and len(unpacked) <= 4
+
+
 def test_only_the_smaller_side_of_a_cut_is_counted(monkeypatch):
     draw, counted = np.random.default_rng(5), []
     histograms = BT._histograms
