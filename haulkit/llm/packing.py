@@ -54,6 +54,8 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        split = self.tokenizer.pre_tokenizer
+        self.by_bytes = split is not None and [part for part, _ in split.pre_tokenize_str("é")] == [_byte_letters("é")]
 
     def __missing__(self, word: str) -> bytes:
         body = word.rstrip(string.punctuation)
@@ -61,9 +63,9 @@ class WordIds(dict):
             coded = _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         elif body and body != word and body[-1].isalnum():
             coded = self[body] + self[word[len(body):]]
-        elif word.isascii() and word.isalpha():
+        elif word.isalpha() and (word.isascii() or self.by_bytes and max(word) <= "\xff"):
             low = word.lower()
-            coded = self[low] if low != word else _as_bytes([t.id for t in self.model.tokenize(word)])
+            coded = self[low] if low != word else _as_bytes([t.id for t in self.model.tokenize(_byte_letters(word))])
         else:
             coded = _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = coded
@@ -76,6 +78,14 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+#: Byte-level vocabularies write each byte of a text as a character; bytes that do not print follow after U+00FF.
+_UNPRINTED = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def _byte_letters(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_UNPRINTED)
+
+
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -50,6 +50,18 @@ def tokenizer_file(tmp_path_factory):
     return path
 
 
+def test_accented_words_get_the_ids_of_the_whole_tokenizer_without_calling_it():
+    """One call for each new word takes several times as long as looking its letters up."""
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+    words = ["a", "Über", "ñandú", "ÀÿßÐ", "été", "µ", "naïve"]
+    made = Tokenizer(models.BPE(vocab={c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, merges=[]))
+    made.normalizer, made.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.ByteLevel(add_prefix_space=False)
+    known = packing.WordIds(made.to_str())
+    expected = [packing._as_bytes(known.tokenizer.encode(word, add_special_tokens=False).ids) for word in words]
+    known.tokenizer = None
+    assert [known[word] for word in words] == expected
+
+
 def test_packing_keeps_every_id_once_and_leaves_no_gaps(spark, tokenizer_file):
     from tokenizers import Tokenizer
     texts = [*ODD, *(prose(i, 3 + 13 * i % 97) for i in range(2, 80))]
