@@ -1,4 +1,5 @@
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -282,3 +283,13 @@ def test_only_the_smaller_side_of_a_cut_is_counted(monkeypatch):
     residual = (bins.sum(1).astype(np.int64) + draw.integers(0, 9, 4000)) * BT.UNIT
     BT._grow(bins, residual, 7, 1.0)
     assert sum(counted) <= 4000 + 6 * 2000
+
+
+def test_compared_models_train_at_the_same_time(spark):
+    every = threading.Barrier(3)
+
+    def fit():
+        every.wait(60)  # passes once all have begun
+        return spark.range(1)
+
+    assert list(MO.side_by_side(spark, dict.fromkeys("abc", fit))) == ["a", "b", "c"]
